@@ -1,0 +1,17 @@
+"""Send the library's Python task code to executors with each job.
+
+Python functions run by ``mapInPandas`` or ``applyInPandas`` are pickled on
+the driver.  Registering their module for pickling by value embeds the
+code in the job, so executors need no installed copy of this package.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle functions of ``module_name`` by value rather than by reference."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,0 +1,58 @@
+"""Mergeable frequency summaries for heavy-hitter detection.
+
+:func:`frequent_items` runs a Misra-Gries summary in every partition (a
+pandas step over Arrow batches, with memory bounded by ``capacity``) and
+returns the counters as rows.  Summing the counters of an item across
+partitions gives an estimate that is never above its true count and at most
+N/(capacity+1) below it, where N is the number of input rows.  Only
+``capacity`` rows per partition cross the network.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from ..functions.shipping import ship_by_value
+
+ship_by_value(__name__)
+
+SUMMARY_SCHEMA = "item string, count bigint"
+
+
+def _prune(counts: dict, capacity: int) -> dict:
+    """Keep the counters above the (capacity+1)-th largest, decremented by it."""
+    if len(counts) <= capacity:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[capacity]
+    return {k: c - cut for k, c in counts.items() if c > cut}
+
+
+def misra_gries(batches: Iterator[pd.Series], capacity: int) -> tuple[dict, int]:
+    """Summary of a stream of batches: (counters, number of items seen)."""
+    counts: dict = {}
+    seen = 0
+    for batch in batches:
+        seen += len(batch)
+        for item, c in batch.value_counts(dropna=False).items():
+            counts[item] = counts.get(item, 0) + int(c)
+        counts = _prune(counts, capacity)
+    return counts, seen
+
+
+def frequent_items(df: DataFrame, column: str, capacity: int = 1000) -> DataFrame:
+    """Per-partition Misra-Gries counters of ``column`` as ``(item, count)``.
+
+    Each partition also emits one row with a NULL item whose count is the
+    number of rows it read, so the total N comes from the same pass.
+    """
+
+    def summarize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, seen = misra_gries((f[column] for f in frames), capacity)
+        items = list(counts.keys()) + [None]
+        values = list(counts.values()) + [seen]
+        yield pd.DataFrame({"item": items, "count": values})
+
+    return df.select(column).mapInPandas(summarize, SUMMARY_SCHEMA)
