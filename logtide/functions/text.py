@@ -33,7 +33,8 @@ ACCOUNT_KEYS = ("accountNumber", "wcAccountNumber")
 # A double-encoded at sign, restored in customer email addresses.
 ENCODED_AT = "%2540"
 
-_EMPTY = F.lit("")
+def _empty() -> Column:
+    return F.lit("")
 
 
 def col_of(c: Column | str) -> Column:
@@ -91,7 +92,7 @@ def tokens(payload: Column | str) -> Column:
 def last_value(toks: Column, predicate) -> Column:
     """Value of the last token matching ``predicate``; ``''`` when none does."""
     return F.coalesce(
-        F.try_element_at(F.filter(toks, predicate), F.lit(-1)).getField("v"), _EMPTY
+        F.try_element_at(F.filter(toks, predicate), F.lit(-1)).getField("v"), _empty()
     )
 
 
@@ -108,7 +109,7 @@ def decode_twice(value: Column | str) -> Column:
     ``+`` becomes a space on each pass, so ``%2B`` ends as a space and only
     ``%252B`` as ``+``.  Invalid UTF-8 byte sequences become U+FFFD.
     """
-    return F.coalesce(F.try_url_decode(F.try_url_decode(col_of(value))), _EMPTY)
+    return F.coalesce(F.try_url_decode(F.try_url_decode(col_of(value))), _empty())
 
 
 def is_email_token(t: Column) -> Column:
@@ -139,17 +140,17 @@ def request_code(raw: Column | str) -> Column:
     x = col_of(raw)
     decoded = F.try_url_decode(x)
     encoded_branch = (
-        F.when(decoded.isNull(), _EMPTY)
+        F.when(decoded.isNull(), _empty())
         .when(F.contains(decoded, F.lit(":")), F.split_part(decoded, F.lit(":"), F.lit(3)))
         .when(F.contains(decoded, F.lit("%")), F.split_part(decoded, F.lit("%3A"), F.lit(3)))
-        .otherwise(_EMPTY)
+        .otherwise(_empty())
     )
     plain_branch = F.when(
         F.contains(x, F.lit(":")) & ~F.contains(F.lower(x), F.lit("blank")),
         F.split_part(x, F.lit(":"), F.lit(3)),
-    ).otherwise(_EMPTY)
+    ).otherwise(_empty())
     return F.coalesce(
-        F.when(F.contains(x, F.lit("%")), encoded_branch).otherwise(plain_branch), _EMPTY
+        F.when(F.contains(x, F.lit("%")), encoded_branch).otherwise(plain_branch), _empty()
     )
 
 
@@ -157,4 +158,4 @@ def whole_payload(section: Column | str) -> Column:
     """Keep an opaque (already trimmed) payload longer than one UTF-16 unit."""
     c = col_of(section)
     keep = (F.length(c) > 1) | (F.octet_length(c) == 4)
-    return F.when(keep, c).otherwise(_EMPTY)
+    return F.when(keep, c).otherwise(_empty())
