@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.quality import flag_lines
 from ..operators.records import dedup_lines as _dedup
-from ..sources.tables import read_table
-from . import jobs, reports, views
+from ..sources.tables import read_table, read_traffic_lines, table_path
+from . import incremental, jobs, reports, views
+from .workspace import new_work_dir
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,3 +270,17 @@ def email_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def case_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     cases = read_table(spark, tables_dir, "case_labels")
     return reports.case_traffic_summary(_wide_t(spark, tables_dir), cases)
+
+
+# --- incremental load -----------------------------------------------------------------
+
+
+def incremental_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load traffic_lines hour by hour into a fresh target; return the table.
+
+    The lines are read without redistribution so each hour's filter reaches
+    the Parquet scan.
+    """
+    work = new_work_dir(spark, "incremental-load")
+    lines = read_traffic_lines(spark, table_path(tables_dir, "traffic_lines"))
+    return incremental.incremental_log_load(spark, lines, f"{work}/target", f"{work}/state")
