@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.quality import flag_lines
 from ..operators.records import dedup_lines as _dedup
 from ..sources.tables import read_table, read_traffic_lines, table_path
-from . import incremental, jobs, reports, views
+from . import clients, graphs, incremental, jobs, model, reports, views
 from .workspace import new_work_dir
 
 
@@ -284,3 +284,33 @@ def incremental_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "incremental-load")
     lines = read_traffic_lines(spark, table_path(tables_dir, "traffic_lines"))
     return incremental.incremental_log_load(spark, lines, f"{work}/target", f"{work}/state")
+
+
+# --- graphs, models and client families ----------------------------------------------------
+
+
+def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts, emails and sessions linked into identity clusters."""
+    return graphs.identity_components(_wide(spark, tables_dir))
+
+
+def risk_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud risk spread from confirmed fraud accounts over shared addresses."""
+    cases = read_table(spark, tables_dir, "case_labels")
+    return graphs.risk_propagation(_wide(spark, tables_dir), cases)
+
+
+def fraud_account_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-fitted fraud score of every account seen in the traffic."""
+    cases = read_table(spark, tables_dir, "case_labels")
+    return model.fraud_account_model(_wide_t(spark, tables_dir), cases)
+
+
+def agent_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client families of user agents and AGENT payloads, with posing flags."""
+    return clients.agent_clusters(_wide(spark, tables_dir))
+
+
+def transaction_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each transaction's attribute values are."""
+    return clients.transaction_anomaly_scores(_wide(spark, tables_dir))
