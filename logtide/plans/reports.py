@@ -471,18 +471,28 @@ def case_traffic_summary(wide_t: DataFrame, cases: DataFrame, window_hours: int
         "account_number", "txn_time", "client_ip", "jsession_id"
     )
     start = F.col("opened_at") - F.make_dt_interval(hours=F.lit(window_hours))
-    joined = case_rows.join(
+    matched = case_rows.join(
         traffic,
         (F.col("case_account") == F.col("account_number"))
         & (F.col("txn_time") >= start)
         & (F.col("txn_time") < F.col("opened_at")),
-        "left",
     )
-    return joined.groupBy("case_id", "case_account", "disposition").agg(
-        F.count("txn_time").alias("transactions_before"),
+    per_case = matched.groupBy("case_id").agg(
+        F.count(F.lit(1)).alias("transactions_before"),
         F.count_distinct(_nonempty("client_ip")).alias("client_ips_before"),
         F.count_distinct(_nonempty("jsession_id")).alias("sessions_before"),
-    ).withColumnRenamed("case_account", "account_number")
+    )
+    # Inner join first, so adaptive execution can split a busy account on
+    # either side; cases without traffic come back with zeros.
+    return case_rows.join(per_case, "case_id", "left").select(
+        "case_id",
+        F.col("case_account").alias("account_number"),
+        "disposition",
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("transactions_before", "client_ips_before", "sessions_before")
+        ],
+    )
 
 
 def sample_transactions(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
