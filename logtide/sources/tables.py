@@ -40,23 +40,34 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+# Column identifying a row (and its copies) in each table.
+ID_COLUMNS = {
+    "traffic_lines": "line_id",
+    "traffic_records": "rec_id",
+    "case_labels": "case_id",
+    "sensors": "sensor",
+}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Use every core on inputs that scan as fewer tasks than the cluster has.
 
     A small table stored as one Parquet row group is read by one task, so
     the narrow, CPU-heavy steps before the first shuffle would run on one
-    core.  Such inputs are redistributed round-robin; inputs that already
-    scan as enough tasks (every large table) are returned unchanged.
+    core.  Such inputs are hash-partitioned on ``key`` (no sort is needed,
+    and copies of a row land together); inputs that already scan as enough
+    tasks (every large table) are returned unchanged.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism, key)
     return df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the traffic tables from ``tables_dir`` with its schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df, ID_COLUMNS[name])
 
 
 def read_traffic_lines(spark: SparkSession, path: str) -> DataFrame:
