@@ -10,7 +10,8 @@ the file and split it came from (``_metadata``).  A small aggregate per
 (file, split) gives the id of the split's first line and its line count; a
 running sum over the splits of a file gives the lines before each split.
 The aggregate has one row per split, so it stays small however large the
-files are, and the join back needs no sort of the lines themselves.
+files are.  It is checkpointed once and broadcast when its row count is
+under a bound, so the lines themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..plans.sizing import broadcast_if_small
+
 TEXT_SCHEMA = "value string, shard string"
 
 
@@ -40,6 +43,10 @@ def write_shards(lines: DataFrame, folder: str) -> None:
     )
 
 
+# Splits (one row each, about a hundred bytes) that may be broadcast.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 def scan_log(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of shard files: ``shard``, ``line_no``, ``line``.
 
@@ -62,6 +69,7 @@ def scan_log(spark: SparkSession, folder: str) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    positioned = located.join(splits, ["_file", "_block"])
+    splits = splits.select("_file", "_block", "_first_id", "_before").checkpoint()
+    positioned = located.join(broadcast_if_small(splits, MAX_BROADCAST_SPLITS), ["_file", "_block"])
     line_no = F.col("_before") + (F.col("_id") - F.col("_first_id")) + 1
     return positioned.select("shard", line_no.cast("bigint").alias("line_no"), "line")
