@@ -1,25 +1,21 @@
 """Hourly incremental load of landed lines into the wide table.
 
 Lines are taken in batches by UTC hour of ``landed_at``, oldest first.  For
-each batch:
-
-1. its lines are pivoted into *partial sections*: per key and tag, the
-   payload with the greatest log position, kept together with that
-   position.  Partials merge by taking the greater position, so merging is
-   associative and idempotent, and copies change nothing;
-2. the partial is stored in the state log;
-3. for the keys of this batch only, the key's state (the compacted base
-   plus the partials since) is merged and widened, and the new rows are
-   upserted into the target log under the batch's number.
+each batch, its lines are pivoted into *partial sections*: per key and tag,
+the payload with the greatest log position, kept with that position.
+Sections merge by taking the greater position, so merging is associative
+and idempotent, and copies of a line change nothing.  For the keys of the
+batch only, the stored sections of those keys are merged with the partial,
+widened, and upserted into the target log under the batch's number: each
+target row carries its merged sections next to its wide columns, so the
+target is also the load's state.
 
 The target folder of a batch is written by one Spark job, whose commit
 protocol makes it appear whole or not at all: it is the batch's commit.  A
-stopped run resumes after the last batch found in the target.  An
-interrupted batch is redone and overwrites its own folders with the same
-content, so nothing is lost or doubled.
-
-Every ``compact_every`` batches the partials are merged into a new base,
-so a batch reads one base and a bounded number of recent partials.
+stopped run resumes after the last batch found in the target; an
+interrupted batch is redone and overwrites its own folder.  Every
+``compact_every`` batches the latest rows are merged into a new base, so a
+batch reads one base and a bounded number of recent batch folders.
 """
 
 from __future__ import annotations
@@ -28,25 +24,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..functions import KNOWN_TAGS
 from ..operators.extract import WIDE_NAMES, widen
 from ..operators.records import clean_records, log_order
-from ..operators.sections import first_landed, merge_sections, pivot_sections, strip_order
+from ..operators.sections import first_landed, merge_sections, pivot_sections, section_column
 from ..streaming.sinks import BatchLog
-from .reports import utc_hour
 
-WIDE_SCHEMA = ", ".join(f"{c} string" for c in WIDE_NAMES)
+SECTION_COLUMNS = [section_column(t) for t in KNOWN_TAGS]
 _EXTRA = {"first_landed_at": "min"}
 
 
+def _utc_hour(ts):
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 class IncrementalLoad:
-    """Folders of one incremental load: state (base and partials) and target."""
+    """Folders of one incremental load: the target log and its bases."""
 
     def __init__(self, spark: SparkSession, target: str, state_dir: str, compact_every: int = 24):
         self.spark = spark
         self.target = BatchLog(target)
-        root = state_dir.rstrip("/")
-        self.partials = BatchLog(f"{root}/partials")
-        self.bases = BatchLog(f"{root}/bases")
+        self.bases = BatchLog(f"{state_dir.rstrip('/')}/bases")
         self.compact_every = compact_every
 
     def committed(self) -> int:
@@ -59,7 +57,7 @@ class IncrementalLoad:
 
     def run(self, lines: DataFrame, max_batches: int | None = None) -> int:
         """Load the next batches; stop after ``max_batches``.  Returns batches done."""
-        hour = utc_hour(F.col("landed_at"))
+        hour = _utc_hour(F.col("landed_at"))
         hours = [r[0] for r in lines.select(hour.alias("h")).distinct().orderBy("h").collect()]
         done = 0
         for batch in range(self.committed(), len(hours)):
@@ -69,38 +67,47 @@ class IncrementalLoad:
             done += 1
         return done
 
-    def _base_of(self, batch: int) -> int | None:
-        """Number of the base holding all partials before ``batch``'s window."""
-        base = (batch // self.compact_every) * self.compact_every - 1
-        return base if base >= 0 else None
-
-    def _state(self, batch: int) -> DataFrame:
-        """Base plus the partials from the base up to ``batch``."""
-        first = (batch // self.compact_every) * self.compact_every
-        paths = [self.partials.batch_path(b) for b in range(first, batch + 1)]
-        base = self._base_of(batch)
-        if base is not None:
-            paths.append(self.bases.batch_path(base))
-        return self.spark.read.parquet(*paths)
+    def _stored(self, start: int, end: int) -> DataFrame | None:
+        """Sections stored before batch ``end``: the base made at ``start``
+        (holding every batch before it) plus the batch folders from ``start``."""
+        paths = [self.target.batch_path(b) for b in range(start, end)]
+        if start > 0:
+            paths.append(self.bases.batch_path(start - 1))
+        if not paths:
+            return None
+        ordered = [F.col(f"o_{c}").alias(c) for c in SECTION_COLUMNS]
+        return self.spark.read.parquet(*paths).select("timestamp", *ordered, "first_landed_at")
 
     def _load_batch(self, batch_lines: DataFrame, batch: int) -> None:
-        if batch > 0 and batch % self.compact_every == 0:
-            self._compact(batch - 1)
+        window_start = (batch // self.compact_every) * self.compact_every
+        if batch > 0 and batch == window_start:
+            self._compact(batch)
         recs = clean_records(batch_lines)
         partial = pivot_sections(recs, log_order(recs), extra_aggs=first_landed(), with_order=True)
-        self.partials.write(partial, batch)
-        touched = self.spark.read.parquet(self.partials.batch_path(batch)).select("timestamp")
-        merged = merge_sections(self._state(batch).join(touched, "timestamp", "left_semi"), extra=_EXTRA)
-        self.target.write(widen(strip_order(merged)).select(*WIDE_NAMES), batch)
-
-    def _compact(self, last_batch: int) -> None:
-        """Merge the state up to ``last_batch`` into base ``last_batch``."""
-        merged = merge_sections(self._state(last_batch), extra=_EXTRA)
-        self.bases.write(merged, last_batch)
+        stored = self._stored(window_start, batch)
+        if stored is not None:
+            previous = stored.join(partial.select("timestamp"), "timestamp", "left_semi")
+            partial = merge_sections(previous.unionByName(partial), extra=_EXTRA)
+        kept = {f"_o_{c}": F.col(c) for c in SECTION_COLUMNS}
+        with_values = partial.withColumns(kept).withColumns(
+            {c: F.col(c).getField("v") for c in SECTION_COLUMNS}
+        )
+        rows = widen(with_values, keep=[*kept, "first_landed_at"])
+        self.target.write(rows.withColumnsRenamed({f"_o_{c}": f"o_{c}" for c in SECTION_COLUMNS}), batch)
+
+    def _compact(self, before: int) -> None:
+        """Merge everything stored before batch ``before`` into base ``before - 1``."""
+        stored = self._stored(before - self.compact_every, before)
+        merged = merge_sections(stored, extra=_EXTRA)
+        self.bases.write(merged.withColumnsRenamed({c: f"o_{c}" for c in SECTION_COLUMNS}), before - 1)
 
     def table(self) -> DataFrame:
         """The target table: the latest row of every key."""
-        return self.target.read_latest(self.spark, WIDE_SCHEMA, ["timestamp"]).select(*WIDE_NAMES)
+        rows = self.spark.read.parquet(self.target.path).select(*WIDE_NAMES, "batch")
+        latest = rows.groupBy("timestamp").agg(
+            F.max_by(F.struct(*WIDE_NAMES[1:]), F.col("batch")).alias("_row")
+        )
+        return latest.select("timestamp", *[F.col("_row").getField(c).alias(c) for c in WIDE_NAMES[1:]])
 
 
 def incremental_log_load(
