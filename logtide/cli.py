@@ -1,6 +1,6 @@
 """Command-line entry point: run a job from input to output locations.
 
-    spark-submit -m logtide log-to-table --input IN --output OUT [--strict]
+    spark-submit -m logtide log-to-table --input IN --output OUT [--strict | --quarantine Q]
     python -m logtide records-to-table --input IN --output OUT
     python -m logtide report NAME --tables DIR --output OUT
 
@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     log.add_argument("--input", required=True)
     log.add_argument("--output", required=True)
     log.add_argument("--strict", action="store_true")
+    log.add_argument("--quarantine", help="also write rejected lines and reasons here")
     log.add_argument("--tcp-layout", choices=["compat", "labelled"], default="compat")
     feed = sub.add_parser("records-to-table", help="gateway records to the wide table")
     feed.add_argument("--input", required=True)
@@ -37,7 +38,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"logtide {args.command}").getOrCreate()
     if args.command == "log-to-table":
-        jobs.run_log_to_table(spark, args.input, args.output, args.strict, args.tcp_layout)
+        jobs.run_log_to_table(
+            spark, args.input, args.output, args.strict, args.tcp_layout, args.quarantine
+        )
     elif args.command == "records-to-table":
         jobs.run_records_to_table(spark, args.input, args.output, args.tcp_layout)
     else:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.extract import WIDE_NAMES, widen
-from ..operators.quality import line_reasons
+from ..operators.quality import flag_lines, line_reasons
 from ..operators.records import clean_records, log_order, records_from_feed
 from ..operators.sections import pivot_sections
 from ..sources.tables import read_traffic_lines, read_traffic_records
@@ -104,15 +104,22 @@ def run_log_to_table(
     output_path: str,
     strict: bool = False,
     tcp_layout: str = "compat",
+    quarantine_path: str | None = None,
 ) -> None:
     """Read landed lines at ``input_path`` and write the wide table.
 
     In strict mode the whole input is validated first, so a rejected line
-    leaves any existing output untouched.
+    leaves any existing output untouched.  With ``quarantine_path`` (not in
+    strict mode) the lines a strict run would reject are also written
+    there, with their reasons, while the wide table is built from all lines.
     """
     lines = read_traffic_lines(spark, input_path)
-    wide = log_to_table_strict(lines, tcp_layout) if strict else log_to_table(lines, tcp_layout)
-    write_wide_table(wide, output_path)
+    if strict:
+        write_wide_table(log_to_table_strict(lines, tcp_layout), output_path)
+        return
+    if quarantine_path:
+        flag_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    write_wide_table(log_to_table(lines, tcp_layout), output_path)
 
 
 def run_records_to_table(
