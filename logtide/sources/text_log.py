@@ -24,12 +24,13 @@ from ..plans.sizing import broadcast_if_small
 TEXT_SCHEMA = "value string, shard string"
 
 
-def write_shards(lines: DataFrame, folder: str) -> None:
+def write_shards(lines: DataFrame, folder: str, compression: str | None = None) -> None:
     """Write each shard's distinct lines, in ``line_no`` order, as one text file.
 
     ``lines`` needs ``shard``, ``line_no``, ``line_id`` and ``line``.  Rows are
     hash-partitioned by shard once; copies (same ``line_id``) are dropped
     within that partitioning, and each task writes whole shards.
+    ``compression`` is any codec of Spark's text writer, such as ``gzip``.
     """
     (
         lines.select("shard", "line_no", "line_id", "line")
@@ -39,6 +40,7 @@ def write_shards(lines: DataFrame, folder: str) -> None:
         .select("shard", "line")
         .write.partitionBy("shard")
         .option("lineSep", "\n")
+        .option("compression", compression or "none")
         .text(folder)
     )
 

@@ -38,10 +38,12 @@ def _table(spark):
     return df.unionByName(df.limit(3))
 
 
-@pytest.mark.parametrize("split_bytes", ["128MB", "2KB"])
-def test_round_trip(spark, scratch, split_bytes):
+@pytest.mark.parametrize(
+    "split_bytes, compression", [("128MB", None), ("2KB", None), ("2KB", "gzip")]
+)
+def test_round_trip(spark, scratch, split_bytes, compression):
     folder = os.path.join(scratch, "landed")
-    write_shards(_table(spark), folder)
+    write_shards(_table(spark), folder, compression)
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     try:
