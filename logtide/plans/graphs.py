@@ -140,7 +140,7 @@ def risk_propagation(
     both; scores solve ``s = restart * p + (1 - restart) * W s`` where W
     spreads each node's score evenly over its neighbours and ``p`` is
     uniform over the fraud seeds.  Power iteration runs until the largest
-    change in a round is under ``tolerance``.
+    change over ``check_every`` rounds is under ``tolerance``.
     """
     pairs = wide.where((F.col("account_number") != "") & (F.col("client_ip") != "")).select(
         F.concat(F.lit("a:"), "account_number").alias("a"),
@@ -166,20 +166,21 @@ def risk_propagation(
             seeds.withColumn("p", F.lit(1.0 / n_seeds)), "node", "left"
         ).select("node", (F.lit(restart) * F.coalesce("p", F.lit(0.0))).alias("base")).checkpoint()
         scores = base.select("node", F.col("base").alias("score"))
+        settled = scores
         for done in range(1, max_rounds + 1):
             previous = scores
-            spread = weighted.join(previous.withColumnRenamed("node", "src"), "src").groupBy(
-                F.col("dst").alias("node")
-            ).agg(F.sum(F.col("score") * F.col("w")).alias("_in"))
-            scores = base.join(spread, "node", "left").select(
-                "node",
-                (F.col("base") + F.lit(1.0 - restart) * F.coalesce("_in", F.lit(0.0))).alias("score"),
+            incoming = weighted.join(previous.withColumnRenamed("node", "src"), "src").select(
+                F.col("dst").alias("node"),
+                (F.lit(1.0 - restart) * F.col("score") * F.col("w")).alias("_x"),
             )
+            restarts = base.select("node", F.col("base").alias("_x"))
+            scores = incoming.unionByName(restarts).groupBy("node").agg(F.sum("_x").alias("score"))
             if done % check_every == 0:
                 scores = scores.checkpoint()
-                change = scores.join(previous.withColumnRenamed("score", "_old"), "node").agg(
+                change = scores.join(settled.withColumnRenamed("score", "_old"), "node").agg(
                     F.max(F.abs(F.col("score") - F.col("_old")))
                 ).first()[0]
+                settled = scores
                 if change is not None and change < tolerance:
                     break
     accounts = scores.where(F.col("node").startswith("a:"))
