@@ -27,3 +27,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern that a completed Spark write has left.
+
+    A write puts its ``_SUCCESS`` marker last, so the folder of a job that
+    died half way is not listed.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    storage = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getParent().toString() for f in storage.globStatus(path) or [])
