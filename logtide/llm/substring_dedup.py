@@ -66,6 +66,16 @@ class _Block:
         return values, value[place], (count > 1)[value][place], places[first]
 
 
+def _dealt(values: np.ndarray, first: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's bucket, and the order in which hashes are sent.
+
+    Within a bucket they go in the order of the text, so that the documents
+    sent along come in long runs, which compress well.
+    """
+    bucket = values % np.uint64(buckets)
+    return bucket, np.lexsort((first, bucket))
+
+
 def _answered(block: _Block, answers: pa.Table, levels: list[int], buckets: int) -> np.ndarray | None:
     """Narrows the block's starts by the answers so far.
 
@@ -75,8 +85,7 @@ def _answered(block: _Block, answers: pa.Table, levels: list[int], buckets: int)
     for level in levels:
         values, value, again, first = block.look_up(level)
         heard = np.zeros(len(values), dtype=bool)
-        bucket = values % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
+        bucket, order = _dealt(values, first, buckets)
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1).astype(np.uint64))
         own = answers.filter(pa.compute.equal(answers.column("level"), level))
         for b, bits in zip(own.column("bucket").to_pylist(), own.column("bits").to_pylist()):
@@ -97,8 +106,7 @@ def _ask(length: int, levels: list[int], buckets: int) -> Callable:
         _answered(block, answers, before, buckets)
         values, _, _, first = block.look_up(level)
         docs = block.doc_ids[block.doc[first]]
-        bucket = values % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
+        bucket, order = _dealt(values, first, buckets)
         used, at = np.unique(bucket[order], return_index=True)
         parts = [order[a:b] for a, b in zip(at, [*at[1:], len(order)])]
         return pa.table(
