@@ -121,10 +121,6 @@ class FragmentEncoder:
                 ids.append(self.latin.encode_to_numpy(fragment.decode()))
         return np.concatenate(ids)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a list of ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> FragmentEncoder:
@@ -132,6 +128,11 @@ def encoder(definition: str) -> FragmentEncoder:
     return FragmentEncoder(definition)
 
 
+def decode_ids(tokens: list[bytes], ids: np.ndarray) -> str:
+    """The text of a list of ids; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 def _lists(of: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, of)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(of).astype(np.int32)))
@@ -150,16 +151,15 @@ def _encode(definition: str) -> Callable:
     return run
 
 
-def _decode(definition: str) -> Callable:
+def _decode(tokens: list[bytes]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = encoder(definition).decode
         for batch in batches:
             for first in range(0, batch.num_rows, DOCUMENTS):
                 part = batch.slice(first, DOCUMENTS)
                 ids = part.column("ids")
                 flat = ids.flatten().to_numpy()
                 ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
-                texts = [decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+                texts = [decode_ids(tokens, flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"]
                 )
@@ -193,7 +193,8 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     """``(doc_id, ids, decoded)``: the text of each list of token ids."""
-    return encoded.mapInArrow(_decode(definition), "doc_id long, ids array<int>, decoded string")
+    tokens = token_bytes(Tokenizer.from_str(definition))
+    return encoded.mapInArrow(_decode(tokens), "doc_id long, ids array<int>, decoded string")
 
 
 def token_round_trip(docs: DataFrame, definition: str) -> DataFrame:
