@@ -252,7 +252,9 @@ def _read(folder: str) -> Callable:
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """The WARC records at the given places, read in the order in which they lie."""
-    ordered = captures.repartition("file", F.floor(F.col("offset") / (1 << 24))).sortWithinPartitions("file", "offset")
+    # A fixed number of partitions: the rows are small, but the records behind them are not.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = captures.repartition(tasks, "file", F.floor(F.col("offset") / (1 << 24))).sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(_read(folder), _RECORD)
 
 
