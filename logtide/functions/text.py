@@ -103,13 +103,22 @@ def last_value_of(toks: Column, *keys: str) -> Column:
     return last_value(toks, lambda t: t.getField("k").isin(*keys))
 
 
+# A percent sign not followed by two hexadecimal digits.
+BAD_ESCAPE = r"%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?\z)"
+
+
+def _decode_once(value: Column) -> Column:
+    """Form-decode as UTF-8; null on a bad escape, signs such as ``%+1`` included."""
+    return F.when(~value.rlike(BAD_ESCAPE), F.try_url_decode(value))
+
+
 def decode_twice(value: Column | str) -> Column:
     """Form-decode twice as UTF-8; ``''`` if either pass meets a bad escape.
 
     ``+`` becomes a space on each pass, so ``%2B`` ends as a space and only
     ``%252B`` as ``+``.  Invalid UTF-8 byte sequences become U+FFFD.
     """
-    return F.coalesce(F.try_url_decode(F.try_url_decode(col_of(value))), _empty())
+    return F.coalesce(_decode_once(_decode_once(col_of(value))), _empty())
 
 
 def is_email_token(t: Column) -> Column:

@@ -183,5 +183,7 @@ def risk_propagation(
                 settled = scores
                 if change is not None and change < tolerance:
                     break
+        else:
+            raise RuntimeError(f"risk scores did not converge in {max_rounds} rounds")
     accounts = scores.where(F.col("node").startswith("a:"))
     return accounts.select(F.substring("node", 3, 1 << 30).alias("account_number"), "score")

@@ -1,4 +1,4 @@
-"""Payload and line vectors through the wide-table jobs.
+"""The rules of the wide table, each shown by a small log of its own.
 
 All values below are made up for the test.
 """
@@ -12,113 +12,125 @@ from pyspark.sql import functions as F
 
 from logtide.operators.extract import WIDE_NAMES
 from logtide.operators.quality import line_reasons
-from logtide.plans.jobs import BadLineError, log_to_table, log_to_table_strict, widen_records
-
-# (tag, payload, expected non-empty columns) for a one-record transaction.
-PAYLOADS = [
-    ("REQUEST", "method=GET&page=/a", {"method": "GET", "page": "/a"}),
-    ("REQUEST", "method=GET&page=", {"method": "GET"}),
-    ("REQUEST", "other=1", {}),
-    ("REQUEST", "", {}),
-    ("REQUEST", None, {}),
-    ("HEADERS", "host=h.Example.net&accept=all&user-agent=tv", {"host": "h.Example.net", "user_agent": "tv"}),
-    ("PARAMS", "accountNumber=7&_om_req_id=1%3A2%3Aab1%3A4%3Ax&emailId=a%2540example.com&notes=ok",
-     {"account_number": "7", "om_req_id": "ab1", "customer_email_address": "a@example.com", "notes": "ok"}),
-    ("PARAMS", "_om_req_id=&accountNumber=&emailId&", {}),
-    ("PARAMS", "emailId.emailId=a%2540example.com", {"customer_email_address": "a@example.com"}),
-    ("PARAMS", "emailAddress=a%2540example.com", {"customer_email_address": "a@example.com"}),
-    ("BARS", "JSESSIONID=s!1&X=2&eshr=A%257cb%2540example%252ecom%257c%257cc%252cd",
-     {"jsession_id": "s!1", "eshr": "A|b@example.com||c,d"}),
-    ("TCP", "clientIp=10.0.0.1", {"client_ip": "10.0.0.1"}),
-    ("PARAMS", "emailId=nonsense", {"customer_email_address": "nonsense"}),
-    ("PARAMS", "_om_req_id=1:2:ab1:4", {"om_req_id": "ab1"}),
-    ("PARAMS", "_om_req_id=BLANK:99", {}),
-    ("PARAMS", "_om_req_id=BLANK%2399", {}),
-    ("PARAMS", "_om_req_id=1:2:ab1:", {"om_req_id": "ab1"}),
-    (" REQUEST ", " method=GET ", {"method": "GET"}),
-    ("request", "method=GET", {}),
-    ("COOKIE", "JSESSIONID=s", {}),
-    ("REQUEST", "page=/a?b=c&Method=GET", {"page": "/a?b"}),
-    ("REQUEST", "method =GET&\tpage= /a%20b\u0001", {"page": " /a%20b"}),
-    ("REQUEST", "page=/a&method=GET&page=/b&method", {"page": "/b"}),
-    ("PARAMS", "accountNumber=1&wcAccountNumber=2", {"account_number": "2"}),
-    ("AGENT", " x ", {}),
-    ("AGENT", "€", {}),
-    ("AGENT", "\U0001F600", {"user_agent_changed": "\U0001F600"}),
-    ("XDATA", "a=1&b=2", {"sdata": "a=1&b=2"}),
-    ("TCP", "serverIp=192.0.2.9&clientPort=5", {"client_port": "192.0.2.9", "server_ip": "5"}),
-    ("PARAMS", "notes=a+b%2Bc%252Bd", {"notes": "a b c+d"}),
-    ("PARAMS", "notes=caf%25C3%25A9", {"notes": "café"}),
-    ("PARAMS", "notes=%FF", {"notes": "�"}),
-    ("PARAMS", "notes=100%25", {}),
-    ("BARS", "eshr=%zz", {}),
-    ("PARAMS", "emailId=a@example.com&altEMail=b%2540example.com", {"customer_email_address": "b@example.com"}),
-    ("PARAMS", "emailId=a@example.com&email=b@example.com", {"customer_email_address": "a@example.com"}),
-    ("PARAMS", "emailId=a%40example%252ecom", {"customer_email_address": "a%40example%252ecom"}),
-    ("PARAMS", "emailId=a@example.com&emailAddress=", {}),
-    ("PARAMS", "_om_req_id=1%253A2%253Aab1", {"om_req_id": "ab1"}),
-    ("PARAMS", "_om_req_id=Blank:2:ab1", {}),
-    ("PARAMS", "_om_req_id=BLANK%3A2%3Aab1", {"om_req_id": "ab1"}),
-    ("REQUEST", "method=GET&=", {"method": "GET"}),
-    ("PARAMS", "accountNumber=1&myEmail", {"account_number": "1"}),
-    ("PARAMS", "_om_req_id=1:2:ab1:%zz", {}),
-    ("PARAMS", "_om_req_id=1:2", {}),
-    ("PARAMS", "_om_req_id=1%253a2%253aab1", {}),
-    ("PARAMS", "_om_req_id=1:2&_om_req_id=1:2:ab1", {"om_req_id": "ab1"}),
-]
-
-
-def _expected_row(key, cols):
-    return tuple([key] + [cols.get(c, "") for c in WIDE_NAMES[1:]])
-
-
-def test_payload_vectors(spark):
-    rows = [(i, f"k{i:03d}", tag, payload) for i, (tag, payload, _) in enumerate(PAYLOADS)]
-    records = spark.createDataFrame(rows, "seq long, txn_key string, tag string, payload string")
-    got = {tuple(r) for r in widen_records(records).collect()}
-    expected = {_expected_row(f"k{i:03d}", cols) for i, (_, _, cols) in enumerate(PAYLOADS)}
-    assert got == expected
-
-
-def test_golden_transaction(spark):
-    recs = [
-        ("1", "REQUEST", "method=PUT&page=shop.example.com"),
-        ("1", "HEADERS", "host=edge1&xhost=other&user-agent=tablet"),
-        ("1", "BARS", "JSESSIONID=abc!node2&eshr=777"),
-        ("1", "TCP", "clientIp=10.0.0.1&serverIp=192.0.2.9&clientPort=50000&serverPort=443"),
-        ("1", "PARAMS", "accountNumber=42&_om_req_id=&emailId=pat@example.com&notes=review"),
-        ("1", "OTHER", "ignored"),
-        ("1", "AGENT", "linux"),
-        ("2", "REQUEST", "junk"),
-        ("2", "BARS", "noise"),
-    ]
-    df = spark.createDataFrame(
-        [(i, k, t, p) for i, (k, t, p) in enumerate(recs)],
-        "seq long, txn_key string, tag string, payload string",
+from logtide.plans.jobs import BadLineError, log_to_table, log_to_table_strict
+
+
+def _wide(spark, *lines):
+    """The non-empty columns of each transaction of a log; a line is (key, tag, payload)."""
+    rows = log_to_table(_lines_df(spark, ["\t".join(line) for line in lines])).collect()
+    return {r[0]: {c: v for c, v in zip(WIDE_NAMES[1:], r[1:]) if v != ""} for r in rows}
+
+
+def _form(spark, payload):
+    return _wide(spark, ("D5", "PARAMS", payload))["D5"]
+
+
+def test_interleaved_transactions_with_late_and_repeated_tags(spark):
+    got = _wide(
+        spark,
+        ("D900", "AGENT", "kiosk/3"),
+        ("D901", "REQUEST", "page=/loans&method=HEAD"),
+        ("J900", "XDATA", "queue 4"),
+        ("D901", "BARS", "eshr=desk%257C12&JSESSIONID=q7"),
+        ("D900", "REQUEST", "method=POST&page=/cards/new"),
+        ("S901", "REQUEST", "method=PATCH"),
+        ("D902", "WEATHER", "rain=1"),
+        ("J901", "HEADERS", "user-agent=reader&host=branch.example"),
+        ("S900", "AGENT", "kiosk/4"),
     )
-    got = {tuple(r) for r in widen_records(df).collect()}
-    first = {
-        "method": "PUT", "page": "shop.example.com", "host": "edge1", "jsession_id": "abc!node2",
-        "eshr": "777", "client_ip": "10.0.0.1", "client_port": "192.0.2.9", "server_ip": "50000",
-        "server_port": "443", "customer_email_address": "pat@example.com", "account_number": "42",
-        "notes": "review", "user_agent": "tablet", "user_agent_changed": "linux",
+    assert got == {
+        # Related J and S lines share the D key; the last AGENT line counts.
+        "D900": {"user_agent_changed": "kiosk/4", "sdata": "queue 4", "method": "POST", "page": "/cards/new"},
+        # The later REQUEST line replaces the earlier one whole, its page included.
+        "D901": {"method": "PATCH", "eshr": "desk|12", "jsession_id": "q7", "user_agent": "reader", "host": "branch.example"},
+        # An unknown tag gives a row, but no column.
+        "D902": {},
     }
-    assert got == {_expected_row("1", first), _expected_row("2", {})}
 
 
-LINE_CASES = [
-    (["D1\tXDATA\tab\tlost"], [("D1", {"sdata": "ab"})]),
-    (["D1\tXDATA\t\tlost"], [("D1", {})]),
-    (["", "\tXDATA\tab", "T1\tXDATA\tab", "t1"], []),
-    ([" T1\tXDATA\tab"], [(" T1", {"sdata": "ab"})]),
-    (["J1S\tXDATA\tab", "S1J\tAGENT\tcd", "j1s\tAGENT\tef"],
-     [("D1D", {"sdata": "ab", "user_agent_changed": "cd"}), ("j1s", {"user_agent_changed": "ef"})]),
-    (["D1\tREQUEST\tmethod=GET&page=/a", "D1\tREQUEST\tmethod=PUT"], [("D1", {"method": "PUT"})]),
-    (["D1\tOTHER\tab"], [("D1", {})]),
-    (["\t\t"], []),
-    (["D1\tREQUEST\t"], []),
-    (["1, REQUEST, method=GET,"], []),
-]
+def test_an_empty_last_payload_clears_its_columns(spark):
+    assert _wide(spark, ("D1", "BARS", "JSESSIONID=w"), ("D1", "BARS", " ", "x")) == {"D1": {}}
+
+
+@pytest.mark.parametrize("key", ["", "Trace9", "t9"])
+def test_blank_and_trace_keys_are_dropped(spark, key):
+    assert _wide(spark, (key, "XDATA", "seen"), ("D2", "XDATA", "kept")) == {"D2": {"sdata": "kept"}}
+
+
+def test_keys_keep_lower_case_and_leading_space(spark):
+    got = _wide(spark, ("SJ4S", "XDATA", "upper"), ("sj4s", "XDATA", "lower"), (" T4", "XDATA", "space"))
+    assert got == {"DD4D": {"sdata": "upper"}, "sj4s": {"sdata": "lower"}, " T4": {"sdata": "space"}}
+
+
+def test_short_lines_are_dropped_and_a_fourth_piece_is_ignored(spark):
+    assert _wide(spark, ("D3", "XDATA"), ("D3", "XDATA", "third", "fourth")) == {"D3": {"sdata": "third"}}
+
+
+def test_tags_are_trimmed_but_case_sensitive(spark):
+    got = _wide(spark, ("D6", "\u0002TCP ", "serverPort=8443"), ("D6", "Agent", "robot"))
+    assert got == {"D6": {"server_port": "8443"}}
+
+
+def test_a_value_ends_at_its_second_equals_sign_and_the_last_token_wins(spark):
+    got = _wide(spark, ("D7", "REQUEST", "page=/find?q=rates=low&method=GET&method=TRACE"), ("D8", "REQUEST", "page=/x&page"))
+    # A token without an equals sign has an empty value, and that wins too.
+    assert got == {"D7": {"page": "/find?q", "method": "TRACE"}, "D8": {}}
+
+
+def test_whole_payloads_need_more_than_one_character(spark):
+    assert _wide(spark, ("D8", "AGENT", "z"), ("D8", "XDATA", "k=1&k=2")) == {"D8": {"sdata": "k=1&k=2"}}
+
+
+@pytest.mark.parametrize(
+    "raw, decoded",
+    [
+        ("tea+and%2Bmilk", "tea and milk"),  # a plus is a space on both passes
+        ("five%252Bsix", "five+six"),
+        ("na%25C3%25AFve", "na\u00efve"),
+        ("%C3", "\ufffd"),
+        ("half%2", ""),
+        ("rate%25", ""),  # good on the first pass, a bare percent sign on the second
+        ("%+1x", ""),
+        ("%25%2B1", ""),
+        ("%25+1", ""),
+    ],
+)
+def test_notes_are_decoded_twice_or_not_at_all(spark, raw, decoded):
+    assert _form(spark, f"notes={raw}").get("notes", "") == decoded
+
+
+@pytest.mark.parametrize(
+    "payload, email",
+    [
+        ("emailAddress=lee%2540mail.example", "lee@mail.example"),
+        ("backupEMAIL=kim%2540mail.example", "kim@mail.example"),
+        ("emailId=lee%2540mail.example&backupEMAIL=kim", "lee@mail.example"),  # no encoded at sign
+        ("emailId=lee%40mail.example", "lee%40mail.example"),
+        ("emailAddress=lee&emailId=", ""),
+    ],
+)
+def test_customer_email(spark, payload, email):
+    assert _form(spark, payload).get("customer_email_address", "") == email
+
+
+@pytest.mark.parametrize(
+    "raw, code",
+    [
+        ("9:8:zx81:7", "zx81"),
+        ("9%3A8%3Azx81", "zx81"),
+        ("9%253A8%253Azx81%253A7", "zx81"),
+        ("blank:8:zx81", ""),
+        ("BLANK%3A8%3Azx81", "zx81"),  # an encoded id is not checked for blanks
+        ("9:8", ""),
+        ("9:8:zx81:%q", ""),
+    ],
+)
+def test_request_code(spark, raw, code):
+    assert _form(spark, f"_om_req_id={raw}").get("om_req_id", "") == code
+
+
+def test_either_account_key_counts_and_the_last_wins(spark):
+    assert _form(spark, "wcAccountNumber=31&accountNumber=32") == {"account_number": "32"}
 
 
 def _lines_df(spark, lines, shard="s/2026-03-02T00/part-00.log"):
@@ -129,12 +141,6 @@ def _lines_df(spark, lines, shard="s/2026-03-02T00/part-00.log"):
     )
 
 
-@pytest.mark.parametrize("lines, expected", LINE_CASES)
-def test_line_vectors(spark, lines, expected):
-    got = {tuple(r) for r in log_to_table(_lines_df(spark, lines)).collect()}
-    assert got == {_expected_row(k, cols) for k, cols in expected}
-
-
 def test_copies_change_nothing(spark):
     lines = ["D1\tREQUEST\tmethod=GET&page=/a", "D1\tREQUEST\tmethod=PUT"]
     df = _lines_df(spark, lines)
