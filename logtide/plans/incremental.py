@@ -11,9 +11,9 @@ target row carries its merged sections next to its wide columns, so the
 target is also the load's state.
 
 The target folder of a batch is written by one Spark job, whose commit
-protocol makes it appear whole or not at all: it is the batch's commit.  A
-stopped run resumes after the last batch found in the target; an
-interrupted batch is redone and overwrites its own folder.  Every
+protocol puts a marker last: only a marked folder is a committed batch.  A
+run starts with the last committed hour again, because lines may have landed
+in it since; an interrupted batch is redone and overwrites its own folder.  Every
 ``compact_every`` batches the latest rows are merged into a new base, so a
 batch reads one base and a bounded number of recent batch folders.
 """
@@ -22,20 +22,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from ..functions import KNOWN_TAGS
 from ..operators.extract import WIDE_NAMES, widen
 from ..operators.records import clean_records, log_order
 from ..operators.sections import first_landed, merge_sections, pivot_sections, section_column
-from ..streaming.sinks import BatchLog
+from ..streaming.sinks import BATCH_COLUMN, BatchLog
+from .workspace import finished_folders
 
 SECTION_COLUMNS = [section_column(t) for t in KNOWN_TAGS]
 _EXTRA = {"first_landed_at": "min"}
 
 
-def _utc_hour(ts):
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+HOUR = 3600
 
 
 class IncrementalLoad:
@@ -49,23 +49,33 @@ class IncrementalLoad:
 
     def committed(self) -> int:
         """Number of committed batches (0 on a fresh load)."""
-        try:
-            last = self.spark.read.parquet(self.target.path).agg(F.max("batch")).first()[0]
-        except AnalysisException:
-            return 0
-        return 0 if last is None else int(last) + 1
+        folders = finished_folders(self.spark, f"{self.target.path}/{BATCH_COLUMN}=*")
+        return int(folders[-1].rpartition("=")[2]) + 1 if folders else 0
+
+    def last_hour(self, batches: int) -> int | None:
+        """Start (in epoch seconds) of the latest hour that gave rows to a committed batch."""
+        if not batches:
+            return None
+        paths = [self.target.batch_path(b) for b in range(batches)]
+        return self.spark.read.schema("loaded_hour long").parquet(*paths).agg(F.max("loaded_hour")).first()[0]
 
     def run(self, lines: DataFrame, max_batches: int | None = None) -> int:
-        """Load the next batches; stop after ``max_batches``.  Returns batches done."""
-        hour = _utc_hour(F.col("landed_at"))
-        hours = [r[0] for r in lines.select(hour.alias("h")).distinct().orderBy("h").collect()]
-        done = 0
-        for batch in range(self.committed(), len(hours)):
-            if max_batches is not None and done >= max_batches:
-                break
-            self._load_batch(lines.where(hour == F.lit(hours[batch])), batch)
-            done += 1
-        return done
+        """Load the next batches; stop after ``max_batches``.  Returns batches done.
+
+        The last committed hour is loaded once more: merging its lines again
+        changes nothing, and lines that landed in it since are taken in.
+        """
+        batch = self.committed()
+        since = self.last_hour(batch)
+        if since is not None:
+            lines = lines.where(F.col("landed_at") >= F.timestamp_seconds(F.lit(since)))
+        start = (F.floor(F.unix_seconds("landed_at") / HOUR) * HOUR).alias("h")
+        hours = [r[0] for r in lines.select(start).distinct().orderBy("h").collect()][:max_batches]
+        for number, hour in enumerate(hours, batch):
+            landed = F.col("landed_at")
+            inside = (landed >= F.timestamp_seconds(F.lit(hour))) & (landed < F.timestamp_seconds(F.lit(hour + HOUR)))
+            self._load_batch(lines.where(inside), number, hour)
+        return len(hours)
 
     def _stored(self, start: int, end: int) -> DataFrame | None:
         """Sections stored before batch ``end``: the base made at ``start``
@@ -76,14 +86,19 @@ class IncrementalLoad:
         if not paths:
             return None
         ordered = [F.col(f"o_{c}").alias(c) for c in SECTION_COLUMNS]
-        return self.spark.read.parquet(*paths).select("timestamp", *ordered, "first_landed_at")
+        return self.spark.read.schema(self.stored_schema).parquet(*paths).select("timestamp", *ordered, "first_landed_at")
 
-    def _load_batch(self, batch_lines: DataFrame, batch: int) -> None:
+    def _load_batch(self, batch_lines: DataFrame, batch: int, hour: int) -> None:
+        recs = clean_records(batch_lines)
+        partial = pivot_sections(recs, log_order(recs), extra_aggs=first_landed(), with_order=True)
+        kinds = {f.name: f.dataType for f in partial.schema}
+        self.stored_schema = T.StructType(
+            [T.StructField(c, kinds[c]) for c in ("timestamp", "first_landed_at")]
+            + [T.StructField(f"o_{c}", kinds[c]) for c in SECTION_COLUMNS]
+        )
         window_start = (batch // self.compact_every) * self.compact_every
         if batch > 0 and batch == window_start:
             self._compact(batch)
-        recs = clean_records(batch_lines)
-        partial = pivot_sections(recs, log_order(recs), extra_aggs=first_landed(), with_order=True)
         stored = self._stored(window_start, batch)
         if stored is not None:
             previous = stored.join(partial.select("timestamp"), "timestamp", "left_semi")
@@ -93,7 +108,8 @@ class IncrementalLoad:
             {c: F.col(c).getField("v") for c in SECTION_COLUMNS}
         )
         rows = widen(with_values, keep=[*kept, "first_landed_at"])
-        self.target.write(rows.withColumnsRenamed({f"_o_{c}": f"o_{c}" for c in SECTION_COLUMNS}), batch)
+        rows = rows.withColumnsRenamed({f"_o_{c}": f"o_{c}" for c in SECTION_COLUMNS})
+        self.target.write(rows.withColumn("loaded_hour", F.lit(hour).cast("long")), batch)
 
     def _compact(self, before: int) -> None:
         """Merge everything stored before batch ``before`` into base ``before - 1``."""
@@ -103,7 +119,8 @@ class IncrementalLoad:
 
     def table(self) -> DataFrame:
         """The target table: the latest row of every key."""
-        rows = self.spark.read.parquet(self.target.path).select(*WIDE_NAMES, "batch")
+        schema = ", ".join(f"{c} string" for c in WIDE_NAMES)
+        rows = self.spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(self.target.path)
         latest = rows.groupBy("timestamp").agg(
             F.max_by(F.struct(*WIDE_NAMES[1:]), F.col("batch")).alias("_row")
         )

@@ -41,9 +41,31 @@ def test_stop_and_resume_equals_full_job(spark, scratch):
     assert {r.timestamp for r in middle} == {"D1", "D2", "D3"}
     resumed = IncrementalLoad(spark, target, state, compact_every=2)
     assert resumed.committed() == 2
-    assert resumed.run(lines) == 2
+    assert resumed.run(lines) == 3  # the last committed hour again, then the two new ones
     assert sorted(resumed.table().collect()) == sorted(log_to_table(lines).collect())
-    assert IncrementalLoad(spark, target, state).run(lines) == 0
+    assert IncrementalLoad(spark, target, state, compact_every=2).run(lines) == 1
+    assert sorted(resumed.table().collect()) == sorted(log_to_table(lines).collect())
+
+
+def test_lines_added_to_a_loaded_hour_are_taken_in(spark, scratch):
+    lines = _lines(spark)
+    load = IncrementalLoad(spark, os.path.join(scratch, "t"), os.path.join(scratch, "s"))
+    load.run(lines.where("line_id != 7 and line_id != 5"))
+    more = lines.unionByName(
+        spark.createDataFrame([(9, "edge", "r/00/p0", 2, "D9\tXDATA\tadded", T0 + dt.timedelta(hours=2, minutes=5))], lines.schema)
+    )
+    load.run(more)
+    assert {"D1", "D9"} <= {r.timestamp for r in load.table().collect()}
+
+
+def test_a_batch_without_its_marker_is_redone(spark, scratch):
+    lines = _lines(spark)
+    load = IncrementalLoad(spark, os.path.join(scratch, "t"), os.path.join(scratch, "s"))
+    load.run(lines)
+    os.remove(os.path.join(load.target.batch_path(3), "_SUCCESS"))
+    assert load.committed() == 3
+    load.run(lines)
+    assert sorted(load.table().collect()) == sorted(log_to_table(lines).collect())
 
 
 def test_one_run_equals_full_job(spark, scratch):
