@@ -76,6 +76,15 @@ def _dealt(values: np.ndarray, first: np.ndarray, buckets: int) -> tuple[np.ndar
     return bucket, np.lexsort((first, bucket))
 
 
+def _sent(values: np.ndarray, full: bool) -> np.ndarray:
+    """The hashes as they are sent: whole at the full length, before that their upper half.
+
+    Before the full length a hash taken for another only brings a longer
+    lookup.  A bucket's size is fixed, so such errors stay rare at any scale.
+    """
+    return values if full else (values >> np.uint64(32)).astype(np.uint32)
+
+
 def _answered(block: _Block, answers: pa.Table, levels: list[int], buckets: int) -> np.ndarray | None:
     """Narrows the block's starts by the answers so far.
 
@@ -114,7 +123,7 @@ def _ask(length: int, levels: list[int], buckets: int) -> Callable:
                 "level": pa.array([level] * len(parts), pa.int32()),
                 "bucket": pa.array(used.astype(np.int64)),
                 "block": pa.array(rows.column("block").to_pylist()[:1] * len(parts), pa.int64()),
-                "hashes": pa.array([values[p].tobytes() for p in parts], pa.binary()),
+                "hashes": pa.array([_sent(values[p], level == length).tobytes() for p in parts], pa.binary()),
                 "docs": pa.array([docs[p].tobytes() if level == length else b"" for p in parts], pa.binary()),
             }
         )
@@ -126,9 +135,11 @@ def _answer(length: int) -> Callable:
     """One bit for each hash: whether another block has it (at full length: in an earlier document)."""
 
     def run(rows: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, dtype=np.uint64) for x in rows.column("hashes").to_pylist()]
+        full = rows.column("level")[0].as_py() == length
+        kind = np.uint64 if full else np.uint32
+        parts = [np.frombuffer(x, dtype=kind) for x in rows.column("hashes").to_pylist()]
         hashes = np.concatenate(parts)
-        if rows.column("level")[0].as_py() == length:
+        if full:
             docs = np.concatenate([np.frombuffer(x, dtype=np.int64) for x in rows.column("docs").to_pylist()])
             order = np.lexsort((docs, hashes))
             bit = np.zeros(len(hashes), dtype=bool)
