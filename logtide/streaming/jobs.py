@@ -1,24 +1,28 @@
 """Structured Streaming versions of the log jobs.
 
 Sources are folders into which landed files arrive (``readStream`` over
-Parquet with a declared schema).  Every job checkpoints its progress and
-state under ``checkpoint_dir`` and restarts from it without loss or double
-output: file sinks are exactly-once through their commit log, and
+Parquet with a declared schema).  Every job keeps its progress under
+``checkpoint_dir`` and restarts from it without loss or double output:
 ``foreachBatch`` sinks write each batch id with overwrite (:class:`BatchLog`).
 
-State is bounded where the job allows it:
+A sensor may deliver lines days late, so no line is dropped for its age:
 
-* de-duplication keeps line ids only within a watermark on ``landed_at``; a
-  copy that lands later than that is late and dropped with it, which is
-  what a copy should be;
-* windowed counts and sessions are evicted once the watermark passes them;
-* the wide-table jobs keep one row of sections per transaction key and no
-  watermark, because a late line may update any key.
+* ids of lines taken so far are a table beside the checkpoint, stored by day
+  of landing.  A micro-batch is compared with the days it touches only, and
+  executors hold no state between batches;
+* counts and sessions are stored as parts for each micro-batch, which add up
+  or chain when they are read, so a late line corrects its own window;
+* the wide-table jobs keep one row of sections per transaction key as state,
+  because a late line may update any key.  Run them with the RocksDB state
+  store, which keeps that state on disk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,31 +35,23 @@ from ..sources.tables import TRAFFIC_LINES_SCHEMA, TRAFFIC_RECORDS_SCHEMA
 from .sinks import BatchLog
 
 WIDE_SCHEMA = ", ".join(f"{c} string" for c in WIDE_NAMES)
-DEDUP_DELAY = "6 hours"
 
 
-def read_line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed lines arriving as Parquet files under ``source``."""
-    return (
-        spark.readStream.schema(TRAFFIC_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
+def _read_stream(spark: SparkSession, source: str, schema: str, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
-def read_record_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Gateway records arriving as Parquet files under ``source``."""
-    return (
-        spark.readStream.schema(TRAFFIC_RECORDS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
+def read_line_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed lines arriving as Parquet files under ``source``."""
+    return _read_stream(spark, source, TRAFFIC_LINES_SCHEMA, files_per_trigger)
 
 
-def unique_lines(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each line id once.  Copies repeat ``landed_at``, so keying on both
-    lets the watermark expire the state."""
-    return lines.withWatermark("landed_at", delay).dropDuplicates(["line_id", "landed_at"])
+def read_record_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Gateway records arriving as Parquet files under ``source``."""
+    return _read_stream(spark, source, TRAFFIC_RECORDS_SCHEMA, files_per_trigger)
 
 
 def _start(writer, checkpoint_dir: str, available_now: bool):
@@ -65,16 +61,53 @@ def _start(writer, checkpoint_dir: str, available_now: bool):
     return writer
 
 
-# --- de-duplication and quarantine ----------------------------------------------
+# --- each line once ---------------------------------------------------------------
+
+SEEN_SCHEMA = "line_id bigint, landed_day bigint"
+
+
+def first_deliveries(lines: DataFrame, seen: BatchLog, batch_id: int) -> DataFrame:
+    """The lines of a micro-batch that no earlier batch has taken, each once.
+
+    Copies repeat ``landed_at``, so only ids of the same landing days are read.
+    """
+    day = F.floor(F.unix_seconds("landed_at") / 86400)
+    fresh = lines.dropDuplicates(["line_id"]).withColumn("landed_day", day)
+    if batch_id == 0:
+        return fresh
+    days = [row[0] for row in lines.select(day).distinct().collect()]
+    earlier = seen.read_before(lines.sparkSession, SEEN_SCHEMA, batch_id)
+    return fresh.join(earlier.where(F.col("landed_day").isin(days)), ["line_id", "landed_day"], "left_anti")
+
+
+def _start_on_new_lines(
+    lines: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool
+) -> StreamingQuery:
+    """Call ``handle`` with the new lines of every micro-batch."""
+    seen = BatchLog(f"{checkpoint_dir.rstrip('/')}/seen-lines")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch, seen, batch_id).persist()
+        try:
+            handle(fresh.drop("landed_day"), batch_id)
+            seen.write(fresh.select("line_id", "landed_day"), batch_id, ["landed_day"])
+        finally:
+            fresh.unpersist()
+
+    return _start(lines.writeStream.foreachBatch(run), checkpoint_dir, available_now).start()
 
 
 def start_dedup_lines(
-    spark: SparkSession, source: str, target: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each line id once to the Parquet table at ``target``."""
-    stream = unique_lines(read_line_stream(spark, source))
-    writer = stream.writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint_dir, available_now).start(target)
+    """Append each line id once to the batch log at ``target``."""
+    lines = read_line_stream(spark, source, files_per_trigger)
+    return _start_on_new_lines(lines, BatchLog(target).write, checkpoint_dir, available_now)
 
 
 def start_quarantine_lines(
@@ -84,16 +117,17 @@ def start_quarantine_lines(
     passed: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Divert flagged lines (with reasons) to ``quarantine``, pass the rest on."""
     quarantine_log, passed_log = BatchLog(quarantine), BatchLog(passed)
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        quarantine_log.write(flag_lines(batch), batch_id)
-        passed_log.write(batch.where(F.size(line_reasons(F.col("line"))) == 0), batch_id)
+    def route(fresh: DataFrame, batch_id: int) -> None:
+        quarantine_log.write(flag_lines(fresh), batch_id)
+        passed_log.write(fresh.where(F.size(line_reasons(F.col("line"))) == 0), batch_id)
 
-    stream = unique_lines(read_line_stream(spark, source))
-    return _start(stream.writeStream.foreachBatch(route), checkpoint_dir, available_now).start()
+    lines = read_line_stream(spark, source, files_per_trigger)
+    return _start_on_new_lines(lines, route, checkpoint_dir, available_now)
 
 
 QUARANTINE_SCHEMA = "line_id bigint, shard string, line_no bigint, reason string"
@@ -102,38 +136,41 @@ QUARANTINE_SCHEMA = "line_id bigint, shard string, line_no bigint, reason string
 # --- windowed monitors --------------------------------------------------------------
 
 
-def _kept_records(lines: DataFrame) -> DataFrame:
-    return clean_records(unique_lines(lines))
+def _hourly(records: DataFrame, *by: str) -> DataFrame:
+    counts = records.groupBy(F.window("landed_at", "1 hour").alias("w"), *by).agg(F.count(F.lit(1)).alias("lines"))
+    return counts.select(F.col("w.start").alias("window_start"), *by, "lines")
 
 
 def tag_counts_hourly(lines: DataFrame) -> DataFrame:
     """Kept lines per trimmed tag in tumbling UTC hours of landing time."""
-    recs = _kept_records(lines)
-    counts = recs.groupBy(
-        F.window("landed_at", "1 hour").alias("w"), jtrim(F.col("field")).alias("tag")
-    ).agg(F.count(F.lit(1)).alias("lines"))
-    return counts.select(F.col("w.start").alias("window_start"), "tag", "lines")
+    return _hourly(clean_records(lines).withColumn("tag", jtrim(F.col("field"))), "tag")
 
 
 TAG_COUNTS_SCHEMA = "window_start timestamp, tag string, lines bigint"
 
 
 def start_tag_counts_hourly(
-    spark: SparkSession, source: str, target: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep hourly tag counts current in an upsert log at ``target``."""
-    stream = tag_counts_hourly(read_line_stream(spark, source))
-    writer = stream.writeStream.outputMode("update").foreachBatch(BatchLog(target).writer())
-    return _start(writer, checkpoint_dir, available_now).start()
+    """Store the tag counts of each micro-batch at ``target``."""
+    lines = read_line_stream(spark, source, files_per_trigger)
+    return _start_on_new_lines(lines, BatchLog(target).writer(tag_counts_hourly), checkpoint_dir, available_now)
 
 
 def read_tag_counts(spark: SparkSession, target: str) -> DataFrame:
-    return BatchLog(target).read_latest(spark, TAG_COUNTS_SCHEMA, ["window_start", "tag"])
+    """Hourly counts per tag over everything landed so far."""
+    parts = BatchLog(target).read_all(spark, TAG_COUNTS_SCHEMA)
+    return parts.groupBy("window_start", "tag").agg(F.sum("lines").alias("lines"))
 
 
 def session_windows(lines: DataFrame, gap: str = "90 minutes") -> DataFrame:
     """Cookie lines per session id, chained while gaps stay within ``gap``."""
-    recs = _kept_records(lines).where(jtrim(F.col("field")) == "BARS")
+    recs = clean_records(lines).where(jtrim(F.col("field")) == "BARS")
     session_id = last_value_of(tokens(F.col("value")), "JSESSIONID")
     with_id = recs.withColumn("jsession_id", session_id).where(F.col("jsession_id") != "")
     sessions = with_id.groupBy(F.session_window("landed_at", gap).alias("s"), "jsession_id").agg(
@@ -147,51 +184,75 @@ def session_windows(lines: DataFrame, gap: str = "90 minutes") -> DataFrame:
     )
 
 
+SESSIONS_SCHEMA = "jsession_id string, session_start timestamp, session_end timestamp, lines bigint"
+
+
 def start_session_windows(
-    spark: SparkSession, source: str, target: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each session to ``target`` once the watermark closes it."""
-    stream = session_windows(read_line_stream(spark, source))
-    writer = stream.writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint_dir, available_now).start(target)
+    """Store the sessions within each micro-batch at ``target``."""
+    lines = read_line_stream(spark, source, files_per_trigger)
+    return _start_on_new_lines(lines, BatchLog(target).writer(session_windows), checkpoint_dir, available_now)
+
+
+def read_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """Sessions over everything landed so far; parts that overlap or touch are one."""
+    parts = BatchLog(target).read_all(spark, SESSIONS_SCHEMA)
+    in_order = Window.partitionBy("jsession_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("session_start") <= reached, 0).otherwise(1)
+    numbered = parts.withColumn("_opens", opens).withColumn("_session", F.sum("_opens").over(in_order))
+    return numbered.groupBy("jsession_id", "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("lines").alias("lines"),
+    ).drop("_session")
 
 
 def hourly_key_counts(lines: DataFrame) -> DataFrame:
     """Records per transaction key in tumbling UTC hours of landing time."""
-    recs = _kept_records(lines)
-    return recs.groupBy(F.window("landed_at", "1 hour").alias("w"), "timestamp").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-
+    return _hourly(clean_records(lines), "timestamp")
 
-def hot_key_alerts(closed: DataFrame, min_share: float = 0.05, min_lines: int = 20) -> DataFrame:
-    """Alerts among the key counts of closed windows.
 
-    A window's key counts all close in the same micro-batch, so the
-    window's total is the sum over the batch.
-    """
-    totals = closed.groupBy("w").agg(F.sum("lines").alias("_total"))
+def hot_key_alerts(counts: DataFrame, min_share: float = 0.05, min_lines: int = 20) -> DataFrame:
+    """Keys with at least ``min_share`` and ``min_lines`` of an hour's records."""
+    totals = counts.groupBy("window_start").agg(F.sum("lines").alias("_total"))
     share = F.col("lines") / F.col("_total")
     return (
-        closed.join(totals, "w")
-        .where((share >= min_share) & (F.col("lines") >= min_lines))
-        .select(
-            F.col("w.start").alias("window_start"), "timestamp", "lines", share.alias("share")
-        )
+        counts.where(F.col("lines") >= min_lines)
+        .join(totals, "window_start")
+        .where(share >= min_share)
+        .select("window_start", "timestamp", "lines", share.alias("share"))
     )
 
 
-ALERT_SCHEMA = "window_start timestamp, timestamp string, lines bigint, share double"
+KEY_COUNTS_SCHEMA = "window_start timestamp, timestamp string, lines bigint"
 
 
 def start_hot_key_alerts(
-    spark: SparkSession, source: str, target: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append an alert for each flooding key when its hour closes."""
-    stream = hourly_key_counts(read_line_stream(spark, source))
-    sink = BatchLog(target).writer(hot_key_alerts)
-    writer = stream.writeStream.outputMode("append").foreachBatch(sink)
-    return _start(writer, checkpoint_dir, available_now).start()
+    """Store the key counts of each micro-batch at ``target``."""
+    lines = read_line_stream(spark, source, files_per_trigger)
+    return _start_on_new_lines(lines, BatchLog(target).writer(hourly_key_counts), checkpoint_dir, available_now)
+
+
+def read_hot_key_alerts(spark: SparkSession, target: str, closed_by: dt.datetime | None = None) -> DataFrame:
+    """Alerts of every hour, or of those that had ended by ``closed_by``."""
+    parts = BatchLog(target).read_all(spark, KEY_COUNTS_SCHEMA)
+    if closed_by is not None:
+        parts = parts.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(closed_by))
+    return hot_key_alerts(parts.groupBy("window_start", "timestamp").agg(F.sum("lines").alias("lines")))
 
 
 # --- the wide table, kept current ------------------------------------------------------
@@ -213,6 +274,7 @@ def start_log_to_table(
     checkpoint_dir: str,
     available_now: bool = True,
     tcp_layout: str = "compat",
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the wide table of landed lines current at ``target``.
 
@@ -220,7 +282,7 @@ def start_log_to_table(
     line updates its key's row from all of its lines, last-wins by log
     position, and the new row replaces the old one in the upsert log.
     """
-    recs = clean_records(read_line_stream(spark, source))
+    recs = clean_records(read_line_stream(spark, source, files_per_trigger))
     sections = pivot_sections(recs, log_order(recs))
     writer = sections.writeStream.outputMode("update").foreachBatch(_upsert_wide(target, tcp_layout))
     return _start(writer, checkpoint_dir, available_now).start()
@@ -233,9 +295,10 @@ def start_records_to_table(
     checkpoint_dir: str,
     available_now: bool = True,
     tcp_layout: str = "compat",
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the wide table of the gateway feed current at ``target``."""
-    recs = records_from_feed(read_record_stream(spark, source), clean_keys=True)
+    recs = records_from_feed(read_record_stream(spark, source, files_per_trigger), clean_keys=True)
     sections = pivot_sections(recs, F.col("seq"))
     writer = sections.writeStream.outputMode("update").foreachBatch(_upsert_wide(target, tcp_layout))
     return _start(writer, checkpoint_dir, available_now).start()

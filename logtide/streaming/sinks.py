@@ -27,9 +27,9 @@ class BatchLog:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_COLUMN}={batch_id:012d}"
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Store ``df`` as batch ``batch_id``, replacing an earlier attempt."""
-        df.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.batch_path(batch_id))
 
     def writer(
         self, transform: Callable[[DataFrame], DataFrame] | None = None
@@ -45,6 +45,10 @@ class BatchLog:
         """Every stored row, without the batch column."""
         return self._read(spark, schema).drop(BATCH_COLUMN)
 
+    def read_before(self, spark: SparkSession, schema: str, batch_id: int) -> DataFrame:
+        """The rows of batches before ``batch_id``."""
+        return self._read(spark, schema).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
+
     def read_latest(self, spark: SparkSession, schema: str, keys: Sequence[str]) -> DataFrame:
         """Per key, the row stored by the latest batch."""
         rows = self._read(spark, schema)
