@@ -1,6 +1,6 @@
 """Command-line entry point: run a job from input to output locations.
 
-    spark-submit -m logtide log-to-table --input IN --output OUT [--strict | --quarantine Q]
+    spark-submit -m logtide log-to-table --input IN --output OUT [--text | --strict | --quarantine Q]
     python -m logtide records-to-table --input IN --output OUT
     python -m logtide report NAME --tables DIR --output OUT
 
@@ -23,6 +23,11 @@ def main(argv: list[str] | None = None) -> None:
     log = sub.add_parser("log-to-table", help="landed lines to the wide table")
     log.add_argument("--input", required=True)
     log.add_argument("--output", required=True)
+    log.add_argument("--text", action="store_true", help="the input is text files, not Parquet")
+    log.add_argument("--delimiter", default="\t", help="separates key, tag and payload")
+    log.add_argument("--drop-prefix", default="T", help="keys that start with it are dropped")
+    log.add_argument("--rewrite-from", default="JS", help="characters of a key to replace")
+    log.add_argument("--rewrite-to", default="DD", help="what each of them becomes")
     log.add_argument("--strict", action="store_true")
     log.add_argument("--quarantine", help="also write rejected lines and reasons here")
     log.add_argument("--tcp-layout", choices=["compat", "labelled"], default="compat")
@@ -35,11 +40,23 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--tables", required=True)
     report.add_argument("--output", required=True)
     args = parser.parse_args(argv)
+    if args.command == "log-to-table":
+        rules = {
+            "sep": args.delimiter,
+            "trace_prefix": args.drop_prefix,
+            "key_source": args.rewrite_from,
+            "key_target": args.rewrite_to,
+        }
+        plain = not args.text and list(rules.values()) == ["\t", "T", "JS", "DD"]
+        if (args.strict or args.quarantine) and not plain:
+            parser.error("--strict and --quarantine need landed lines in the default format")
 
     spark = SparkSession.builder.appName(f"logtide {args.command}").getOrCreate()
-    if args.command == "log-to-table":
+    if args.command == "log-to-table" and args.text:
+        jobs.write_wide_table(jobs.log_files_to_table(spark, args.input, args.tcp_layout, **rules), args.output)
+    elif args.command == "log-to-table":
         jobs.run_log_to_table(
-            spark, args.input, args.output, args.strict, args.tcp_layout, args.quarantine
+            spark, args.input, args.output, args.strict, args.tcp_layout, args.quarantine, **rules
         )
     elif args.command == "records-to-table":
         jobs.run_records_to_table(spark, args.input, args.output, args.tcp_layout)

@@ -60,7 +60,7 @@ def _regex_literal(s: str) -> str:
 
 def is_trace_key(key: Column | str, prefix: str = "T") -> Column:
     """True when a key starts with the trace prefix, in either case."""
-    first = F.substring(col_of(key), 1, 1)
+    first = F.substring(col_of(key), 1, len(prefix))
     return F.upper(first) == F.lit(prefix.upper())
 
 

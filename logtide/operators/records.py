@@ -64,13 +64,15 @@ def keep_line(line: Column, sep: str = "\t", trace_prefix: str = "T") -> Column:
     the separator; a line has three pieces once it has two separators
     before its trailing ones.
     """
+    if len(sep) != 1:
+        raise ValueError("the separator must be one character")
     first = F.substring(line, 1, 1)
     stripped = F.rtrim(line, F.lit(sep))
     separators = F.length(stripped) - F.length(F.replace(stripped, F.lit(sep), F.lit("")))
     return (
         (first != "")
         & (first != sep)
-        & (F.upper(first) != trace_prefix.upper())
+        & ~is_trace_key(line, trace_prefix)
         & (separators >= 2)
     )
 

@@ -19,6 +19,7 @@ from ..operators.quality import flag_lines, line_reasons
 from ..operators.records import clean_records, log_order, records_from_feed
 from ..operators.sections import pivot_sections
 from ..sources.tables import read_traffic_lines, read_traffic_records
+from ..sources.text_log import read_log_files
 
 
 class BadLineError(ValueError):
@@ -33,14 +34,27 @@ def lines_to_sections(
     return pivot_sections(records, log_order(records), extra_aggs=extra_aggs)
 
 
-def log_to_table(lines: DataFrame, tcp_layout: str = "compat") -> DataFrame:
+def log_to_table(lines: DataFrame, tcp_layout: str = "compat", **key_rules: str) -> DataFrame:
     """One wide row of 17 strings per transaction of a landed log.
 
     Lines with an empty or trace key and short lines are dropped; malformed
     payloads yield ``''``.  The last line of a tag in log order (shard, then
     line number) supplies all of that tag's columns.
+
+    ``key_rules`` are those of :func:`clean_records`, for logs of other
+    senders: ``sep``, ``trace_prefix``, ``key_source`` and ``key_target``.
+    """
+    records = clean_records(lines, **key_rules)
+    return widen(pivot_sections(records, log_order(records)), tcp_layout).select(*WIDE_NAMES)
+
+
+def log_files_to_table(spark: SparkSession, path: str, tcp_layout: str = "compat", **key_rules: str) -> DataFrame:
+    """:func:`log_to_table` for text logs: a folder, a file or a file pattern.
+
+    Log order is file name, then place in the file.
     """
-    return widen(lines_to_sections(lines), tcp_layout).select(*WIDE_NAMES)
+    records = clean_records(read_log_files(spark, path), **key_rules)
+    return widen(pivot_sections(records, F.col("position")), tcp_layout).select(*WIDE_NAMES)
 
 
 def check_lines(lines: DataFrame) -> None:
@@ -105,6 +119,7 @@ def run_log_to_table(
     strict: bool = False,
     tcp_layout: str = "compat",
     quarantine_path: str | None = None,
+    **key_rules: str,
 ) -> None:
     """Read landed lines at ``input_path`` and write the wide table.
 
@@ -119,7 +134,7 @@ def run_log_to_table(
         return
     if quarantine_path:
         flag_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    write_wide_table(log_to_table(lines, tcp_layout), output_path)
+    write_wide_table(log_to_table(lines, tcp_layout, **key_rules), output_path)
 
 
 def run_records_to_table(

@@ -1,17 +1,17 @@
-"""Landed logs as plain text files: one file per shard, one line per row.
+"""Landed logs as plain text files.
 
 :func:`write_shards` lays a table of lines out as text, one file per shard
-in line order, under ``shard=<name>`` folders.  :func:`scan_log` reads such
-a folder back and recovers every line's shard and 1-based position.
-
-Position recovery is split-safe.  Each row gets a
-``monotonically_increasing_id``, which is consecutive within a task, and
-the file and split it came from (``_metadata``).  A small aggregate per
-(file, split) gives the id of the split's first line and its line count; a
-running sum over the splits of a file gives the lines before each split.
-The aggregate has one row per split, so it stays small however large the
-files are.  It is checkpointed once and broadcast when its row count is
-under a bound, so the lines themselves are never shuffled.
+in line order, under ``shard=<name>`` folders.  :func:`scan_log` reads text
+files back and recovers every line's file and 1-based position.
+
+Each row gets a ``monotonically_increasing_id``, which is consecutive within
+a task, and the file and split it came from (``_metadata``).  The rows are
+written once and positions are worked out from that copy, so they hold
+however the files are split and whatever the cluster's size.  A small
+aggregate per split gives the lines before it.
+
+:func:`read_log_files` is for jobs that need the order of lines but not their
+numbers: file, split and id already sort as the log does, with no copy.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..plans.sizing import broadcast_if_small
+from ..plans.workspace import new_work_dir
 
 TEXT_SCHEMA = "value string, shard string"
 
@@ -49,29 +50,52 @@ def write_shards(lines: DataFrame, folder: str, compression: str | None = None)
 MAX_BROADCAST_SPLITS = 1_000_000
 
 
-def scan_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of shard files: ``shard``, ``line_no``, ``line``.
+def _located(text: DataFrame) -> DataFrame:
+    """The text rows with the file and split they came from, and an id in reading order."""
+    return text.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+
+
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text logs with their place in the log: ``line``, ``position``.
+
+    ``path`` is a folder, a file or a file pattern.  A line ends at a line
+    feed, a carriage return or both.  ``position`` sorts by file name, then by
+    place in the file.
+    """
+    lines = _located(spark.read.schema("value string").text(path))
+    return lines.select(F.col("value").alias("line"), F.struct("_file", "_block", "_id").alias("position"))
+
+
+def scan_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read text logs: ``shard``, ``line_no``, ``line``.
+
+    ``path`` is a folder written by :func:`write_shards`, or any folder, file
+    or pattern of text files; there the file's name is the shard.
 
     Only ``\\n`` ends a line; one carriage return before it is removed as
     part of the line end.  Empty lines give ``''``.  Nothing is trimmed or
     dropped, and the result does not depend on how the files are split.
     """
-    raw = spark.read.schema(TEXT_SCHEMA).option("lineSep", "\n").text(folder)
-    located = raw.select(
-        "shard",
-        F.regexp_replace(F.col("value"), "\r\\z", "").alias("line"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    splits = located.groupBy("_file", "_block").agg(
-        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    splits = splits.select("_file", "_block", "_first_id", "_before").checkpoint()
-    positioned = located.join(broadcast_if_small(splits, MAX_BROADCAST_SPLITS), ["_file", "_block"])
+    text = spark.read.option("lineSep", "\n").schema("value string").text(path)
+    if "shard" in text.columns:
+        # Declared, so that shard names that look like numbers stay strings.
+        text = spark.read.option("lineSep", "\n").schema(TEXT_SCHEMA).text(path)
+    else:
+        text = text.withColumn("shard", F.col("_metadata.file_name"))
+    line = F.regexp_replace(F.col("value"), "\r\\z", "").alias("line")
+    copy = new_work_dir(spark, "scanned-log")
+    _located(text).select("shard", line, "_file", "_block", "_id").write.parquet(copy)
+    lines = spark.read.schema("shard string, line string, _file string, _block bigint, _id bigint").parquet(copy)
+
+    splits = lines.groupBy("_file", "_block").agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    splits = splits.select("_file", "_block", "_first_id", before.alias("_before"))
+    positioned = lines.join(broadcast_if_small(splits, MAX_BROADCAST_SPLITS), ["_file", "_block"])
     line_no = F.col("_before") + (F.col("_id") - F.col("_first_id")) + 1
     return positioned.select("shard", line_no.cast("bigint").alias("line_no"), "line")

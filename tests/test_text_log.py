@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from logtide.cli import main
 from logtide.sources.text_log import scan_log, write_shards
 
 # Made-up log lines with the awkward cases: empty lines, trailing carriage
@@ -47,12 +48,29 @@ def test_round_trip(spark, scratch, split_bytes, compression):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     try:
-        got = sorted(tuple(r) for r in scan_log(spark, folder).collect())
+        scanned = scan_log(spark, folder)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    # Collected under other split settings than it was built with.
+    got = sorted(tuple(r) for r in scanned.collect())
     expected = sorted(
         (shard, no, line[:-1] if line.endswith("\r") else line)
         for shard, lines in LINES.items()
         for no, line in enumerate(lines, 1)
     )
     assert got == expected
+
+
+def test_plain_folder_of_text_files(spark, scratch):
+    folder = os.path.join(scratch, "logs")
+    os.mkdir(folder)
+    # Made-up lines: the second file is later in the log, so its method wins.
+    for name, method in (("b.log", "POST"), ("a.log", "GET")):
+        with open(os.path.join(folder, name), "w", newline="") as file:
+            file.write(f"J1;REQUEST;method={method}\r\nT9;REQUEST;method=PUT\n")
+    assert {(r.shard, r.line_no) for r in scan_log(spark, folder).collect()} == {
+        ("a.log", 1), ("a.log", 2), ("b.log", 1), ("b.log", 2)
+    }
+    out = os.path.join(scratch, "wide")
+    main(["log-to-table", "--text", "--delimiter", ";", "--drop-prefix", "#", "--input", folder, "--output", out])
+    assert {(r.timestamp, r.method) for r in spark.read.parquet(out).collect()} == {("D1", "POST"), ("T9", "PUT")}
