@@ -7,14 +7,15 @@ aggregates.  Patterns used throughout, for scale:
   one row per map task in the shuffle;
 * copies of a line are removed only where a count needs it, and after the
   narrow cleaning step so only kept lines are shuffled;
-* joins against per-key aggregates rely on adaptive execution to split a
-  skewed key's partition; small dimensions are broadcast after a size check;
+* small dimensions are broadcast after a size check;
 * times are bucketed by epoch arithmetic, so hours and days are UTC whatever
   the session time zone.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,6 @@ from ..operators.extract import WIDE_NAMES, widen
 from ..operators.records import clean_records as _clean
 from ..operators.records import keep_line, log_order
 from ..operators.sections import first_landed, pivot_sections
-from ..operators.sketches import frequent_items
 from .jobs import lines_to_sections
 from .sizing import broadcast_if_small
 from .views import clean_records
@@ -64,14 +64,15 @@ def wide_table(lines: DataFrame) -> DataFrame:
 
 def tag_profile(lines: DataFrame) -> DataFrame:
     """Lines, transactions and empty payloads per trimmed tag."""
-    recs = clean_records(lines)
-    tag = jtrim(F.col("field"))
+    empty = jtrim(F.col("value")) == ""
+    recs = _clean(lines).select("line_id", "timestamp", jtrim(F.col("field")).alias("tag"), empty.alias("empty"))
     return (
-        recs.groupBy(tag.alias("tag"))
+        recs.distinct()
+        .groupBy("tag")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_distinct("timestamp").alias("transactions"),
-            F.count(F.when(jtrim(F.col("value")) == "", 1)).alias("empty_payloads"),
+            F.count_if("empty").alias("empty_payloads"),
         )
         .withColumn("known", F.col("tag").isin(*KNOWN_TAGS))
     )
@@ -96,27 +97,30 @@ def key_skew(lines: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def late_lines(lines: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
+def late_lines(lines: DataFrame, threshold_seconds: int = 3600, salts: int = 64) -> DataFrame:
     """Records that landed over ``threshold_seconds`` after their key's first.
 
-    Copies do not change a key's first landing, so they are removed only
-    from the (small) result.
+    Only keys whose landings span that long are joined back to their records.
+    A key of very many records is dealt over ``salts`` tasks.  Copies do not
+    change a key's first landing, so they are removed only from the result.
     """
     recs = _clean(lines).select("line_id", "timestamp", "field", "landed_at")
-    first = recs.groupBy("timestamp").agg(F.min("landed_at").alias("first_landed_at"))
-    delay = F.floor(
-        (F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("first_landed_at"))) / 1_000_000
-    )
-    late = (
-        recs.join(first, "timestamp")
-        .withColumn("delay_seconds", delay.cast("bigint"))
-        .where(
-            F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("first_landed_at"))
-            > threshold_seconds * 1_000_000
-        )
+    micros = F.unix_micros("landed_at") - F.unix_micros("first_landed_at")
+    spans = recs.groupBy("timestamp").agg(
+        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("landed_at")
+    )
+    late_keys = spans.where(micros > threshold_seconds * 1_000_000).select(
+        "timestamp", "first_landed_at", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
     )
+    salted = recs.withColumn("_salt", F.pmod(F.xxhash64("line_id"), F.lit(salts)).cast("int"))
+    late = salted.join(late_keys, ["timestamp", "_salt"]).where(micros > threshold_seconds * 1_000_000)
     return late.dropDuplicates(["line_id"]).select(
-        "line_id", "timestamp", "field", "landed_at", "first_landed_at", "delay_seconds"
+        "line_id",
+        "timestamp",
+        "field",
+        "landed_at",
+        "first_landed_at",
+        F.floor(micros / 1_000_000).cast("bigint").alias("delay_seconds"),
     )
 
 
@@ -248,35 +252,31 @@ def empty_transactions(lines: DataFrame) -> DataFrame:
 # --- approximate summaries ----------------------------------------------------
 
 
-def approx_heavy_keys(lines: DataFrame, min_share: float = 0.01, capacity: int = 1000) -> DataFrame:
+def approx_heavy_keys(lines: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Keys holding at least ``min_share`` of all records, in one pass.
 
-    A Misra-Gries summary of ``capacity`` counters per partition undercounts
-    any key by at most N/(capacity+1).  Keys are returned when their
-    estimate reaches ``0.75 * min_share`` of N, which admits every key at
-    ``min_share`` and none under half of it.
+    The sketch tracks ``tracked`` keys, so its counts are off by well under a
+    thousandth of the records.  Keys are returned when their estimate reaches
+    ``0.75 * min_share``, which admits every key at ``min_share`` and none
+    under half of it.
     """
-    recs = clean_records(lines).select("timestamp")
-    summary = frequent_items(recs, "timestamp", capacity)
-    total = summary.where(F.col("item").isNull()).select(F.sum("count")).scalar()
-    estimates = (
-        summary.where(F.col("item").isNotNull())
-        .groupBy("item")
-        .agg(F.sum("count").alias("lines"))
+    least = 0.75 * min_share
+    found = clean_records(lines).agg(
+        F.expr(f"approx_top_k(timestamp, {math.ceil(1 / least)}, {tracked})").alias("top"),
+        F.count(F.lit(1)).alias("total"),
     )
-    return estimates.where(F.col("lines") >= total * (0.75 * min_share)).select(
-        F.col("item").alias("timestamp"), F.col("lines").cast("bigint").alias("lines")
+    keys = found.select("total", F.explode("top").alias("key"))
+    return keys.where(F.col("key.count") >= F.col("total") * least).select(
+        F.col("key.item").alias("timestamp"), F.col("key.count").alias("lines")
     )
 
 
 def approx_payload_length_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile trimmed payload length per known tag."""
-    recs = clean_records(lines)
-    tag = jtrim(F.col("field"))
-    q = F.percentile_approx(
-        F.char_length(jtrim(F.col("value"))), [0.5, 0.9, 0.99], accuracy
-    )
-    out = recs.where(tag.isin(*KNOWN_TAGS)).groupBy(tag.alias("tag")).agg(q.alias("_q"))
+    length = F.char_length(jtrim(F.col("value")))
+    recs = _clean(lines).select("line_id", jtrim(F.col("field")).alias("tag"), length.alias("length"))
+    q = F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy)
+    out = recs.where(F.col("tag").isin(*KNOWN_TAGS)).distinct().groupBy("tag").agg(q.alias("_q"))
     return out.select(
         "tag",
         *[F.col("_q")[i].cast("bigint").alias(name) for i, name in enumerate(("p50", "p90", "p99"))],

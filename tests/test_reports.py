@@ -8,23 +8,9 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from logtide.functions import jtrim, KNOWN_TAGS
-from logtide.operators.sketches import misra_gries
 from logtide.plans import reports, runs, views
 from logtide.sources.tables import read_table
 
-import pandas as pd
-
-
-def test_misra_gries_bounds():
-    items = ["hot"] * 500 + ["warm"] * 120 + [f"c{i}" for i in range(2000)]
-    batches = [pd.Series(items[i : i + 97]) for i in range(0, len(items), 97)]
-    counts, seen = misra_gries(iter(batches), capacity=50)
-    assert seen == len(items)
-    assert len(counts) <= 50
-    bound = seen / 51
-    assert 500 - bound <= counts["hot"] <= 500
-    assert 120 - bound <= counts.get("warm", 0) <= 120
-
 
 def test_heavy_keys_within_bounds(spark):
     tables = data_dir("sf0.01")
