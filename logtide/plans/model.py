@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from .graphs import account_labels
 
+# Score where the labels to learn from are all alike.
+UNKNOWN = 0.5
+
 SCRIPTED = r"(?i)(cli|bot|headless|curl|python|wget|scan)"
 
 
@@ -117,17 +120,16 @@ def fraud_account_model(wide_t: DataFrame, cases: DataFrame, folds: int = 5, see
     labelled = features.where(F.col("_y").isNotNull())
     classes = {r[0] for r in labelled.select("_y").distinct().collect()}
     if len(classes) < 2:
-        constant = F.lit(float(classes.pop()) if classes else 0.0)
         return features.select(
-            "account_number", constant.alias("score"), F.col("_y").isNotNull().alias("labelled")
+            "account_number", F.lit(UNKNOWN).alias("score"), F.col("_y").isNotNull().alias("labelled")
         )
     parts = []
     for k in range(folds):
-        train = labelled.where(F.col("_fold") != k)
+        train, held = labelled.where(F.col("_fold") != k), labelled.where(F.col("_fold") == k)
         if train.select("_y").distinct().count() < 2:
-            train = labelled
-        model = _pipeline(seed).fit(train)
-        parts.append(_scored(model, labelled.where(F.col("_fold") == k)))
+            parts.append(held.select("account_number", F.lit(UNKNOWN).alias("score")))
+        else:
+            parts.append(_scored(_pipeline(seed).fit(train), held))
     full = _pipeline(seed).fit(labelled)
     parts.append(_scored(full, features.where(F.col("_y").isNull())))
     scores = parts[0]
