@@ -132,55 +132,6 @@ def extract_columns(
     return raw_values.select(key_col, *finished, *keep)
 
 
-def request_columns(sections: DataFrame) -> DataFrame:
-    """Method and page of every transaction, values still encoded."""
-    return extract_columns(sections, ["method", "page"])
-
-
-def header_columns(sections: DataFrame) -> DataFrame:
-    """Host and header user agent of every transaction."""
-    return extract_columns(sections, ["host", "user_agent"])
-
-
-def cookie_columns(sections: DataFrame) -> DataFrame:
-    """Session id and decoded employee cookie of every transaction."""
-    return extract_columns(sections, ["jsession_id", "eshr"])
-
-
-def connection_columns(sections: DataFrame, tcp_layout: str = "compat") -> DataFrame:
-    """Client and server endpoints of every transaction."""
-    return extract_columns(
-        sections, ["client_ip", "client_port", "server_ip", "server_port"], tcp_layout
-    )
-
-
-def param_columns(sections: DataFrame) -> DataFrame:
-    """Email, request code, account number and notes from the form section."""
-    return extract_columns(
-        sections, ["customer_email_address", "om_req_id", "account_number", "notes"]
-    )
-
-
-def customer_emails(sections: DataFrame) -> DataFrame:
-    """Customer email address of every transaction."""
-    return extract_columns(sections, ["customer_email_address"])
-
-
-def request_codes(sections: DataFrame) -> DataFrame:
-    """Request code taken out of every transaction's composite request id."""
-    return extract_columns(sections, ["om_req_id"])
-
-
-def agent_column(sections: DataFrame) -> DataFrame:
-    """Whole AGENT payload of every transaction, when longer than one unit."""
-    return extract_columns(sections, ["user_agent_changed"])
-
-
-def xdata_column(sections: DataFrame) -> DataFrame:
-    """Whole XDATA payload of every transaction, unparsed."""
-    return extract_columns(sections, ["sdata"])
-
-
 def widen(sections: DataFrame, tcp_layout: str = "compat", keep: Sequence[str] = ()) -> DataFrame:
     """The wide table: key and 16 strings, ``''`` where nothing was found."""
     return extract_columns(sections, None, tcp_layout, keep=keep)

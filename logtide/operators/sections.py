@@ -6,10 +6,6 @@ plans it as a partial aggregate before the shuffle and a final one after, so
 a hot key (a failed clock can gather a tenth of all lines) is reduced to one
 row per map task before it crosses the network, and each output row holds at
 most seven payloads however many lines the key has.
-
-:func:`group_transactions` and :func:`pair_fields` give the nested view of a
-transaction in which every record is kept.  Their output row for a key is as
-large as the key's records, by definition.
 """
 
 from __future__ import annotations
@@ -30,7 +26,7 @@ def section_column(tag: str) -> str:
 def pivot_sections(
     records: DataFrame,
     order: Column,
-    key_col: str = "timestamp",
+    key_col: str | list[str] = "timestamp",
     extra_aggs: Mapping[str, Column] | None = None,
     with_order: bool = False,
 ) -> DataFrame:
@@ -75,15 +71,13 @@ def first_landed(col: str = "landed_at") -> dict[str, Column]:
     return {"first_landed_at": F.min(col)}
 
 
-def merge_sections(partials: DataFrame, key_col: str = "timestamp", extra: Mapping[str, str] | None = None) -> DataFrame:
+def merge_sections(partials: DataFrame, key_col: str = "timestamp") -> DataFrame:
     """Merge partial sections (from ``with_order=True``) key by key.
 
     Each section keeps the candidate with the greatest order, so merging is
     associative and late records can be folded in batch by batch.
     """
     aggs = [F.max(section_column(t)).alias(section_column(t)) for t in KNOWN_TAGS]
-    for name, kind in (extra or {}).items():
-        aggs.append(getattr(F, kind)(name).alias(name))
     return partials.groupBy(key_col).agg(*aggs)
 
 
@@ -92,36 +86,3 @@ def strip_order(sections: DataFrame) -> DataFrame:
     return sections.withColumns(
         {section_column(t): F.col(section_column(t)).getField("v") for t in KNOWN_TAGS}
     )
-
-
-def _ordered_records(records: DataFrame, order: Column, key_col: str) -> DataFrame:
-    sorted_recs = F.array_sort(
-        F.collect_list(F.struct(order.alias("o"), F.col("field"), F.col("value")))
-    )
-    return records.groupBy(key_col).agg(sorted_recs.alias("_recs"))
-
-
-def group_transactions(records: DataFrame, order: Column, key_col: str = "timestamp") -> DataFrame:
-    """Per key, parallel lists of fields and payloads in log order.
-
-    Unknown and repeated tags and empty payloads are kept; the n-th elements
-    of both lists come from the same record.  Pass records without copies.
-    """
-    grouped = _ordered_records(records, order, key_col)
-    return grouped.select(
-        key_col,
-        F.transform("_recs", lambda r: r.getField("field")).alias("fields"),
-        F.transform("_recs", lambda r: r.getField("value")).alias("payloads"),
-    )
-
-
-def pair_fields(records: DataFrame, order: Column, key_col: str = "timestamp") -> DataFrame:
-    """Per key, one list of ``(field, value)`` pairs in log order."""
-    grouped = _ordered_records(records, order, key_col)
-    return grouped.select(
-        key_col,
-        F.transform(
-            "_recs",
-            lambda r: F.struct(r.getField("field").alias("field"), r.getField("value").alias("value")),
-        ).alias("pairs"),
-    )

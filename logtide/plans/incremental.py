@@ -1,50 +1,54 @@
 """Hourly incremental load of landed lines into the wide table.
 
-Lines are taken in batches by UTC hour of ``landed_at``, oldest first.  For
-each batch, its lines are pivoted into *partial sections*: per key and tag,
-the payload with the greatest log position, kept with that position.
-Sections merge by taking the greater position, so merging is associative
-and idempotent, and copies of a line change nothing.  For the keys of the
-batch only, the stored sections of those keys are merged with the partial,
-widened, and upserted into the target log under the batch's number: each
-target row carries its merged sections next to its wide columns, so the
-target is also the load's state.
-
-The target folder of a batch is written by one Spark job, whose commit
-protocol puts a marker last: only a marked folder is a committed batch.  A
-run starts with the last committed hour again, because lines may have landed
-in it since; an interrupted batch is redone and overwrites its own folder.  Every
-``compact_every`` batches the latest rows are merged into a new base, so a
-batch reads one base and a bounded number of recent batch folders.
+Lines are taken in batches by UTC hour of ``landed_at``, oldest first.  A
+batch's lines are pivoted into *partial sections*: per key and tag, the
+payload with the greatest log position, kept with that position.  Sections
+merge by taking the greater position, so merging is associative and
+idempotent, and copies of a line change nothing.  A backlog of hours is
+pivoted in one pass over its lines, and each hour is then committed by itself.
+
+The target is upserted on read: a batch only appends the partial sections of
+its own keys, so its cost does not grow with the table, and reading the
+target merges each key's sections into its one current row.  Every
+``compact_every`` batches the sections so far are merged into a new base, so
+a reader merges one base and a bounded number of batches.
+
+The folder of a batch is written by one Spark job, whose commit protocol puts
+a marker last: only a marked folder is a committed batch.  A run starts with
+the last committed hour again, because lines may have landed in it since; an
+interrupted batch is redone and overwrites its own folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import KNOWN_TAGS
-from ..operators.extract import WIDE_NAMES, widen
+from ..operators.extract import widen
 from ..operators.records import clean_records, log_order
-from ..operators.sections import first_landed, merge_sections, pivot_sections, section_column
+from ..operators.sections import merge_sections, pivot_sections, section_column, strip_order
 from ..streaming.sinks import BATCH_COLUMN, BatchLog
 from .workspace import finished_folders
 
-SECTION_COLUMNS = [section_column(t) for t in KNOWN_TAGS]
-_EXTRA = {"first_landed_at": "min"}
-
-
 HOUR = 3600
 
+# Partial sections as stored: a payload with its position (shard, line number).
+_STORED = "timestamp string, " + ", ".join(
+    f"{section_column(t)} struct<o: struct<shard: string, line_no: bigint>, v: string>" for t in KNOWN_TAGS
+)
+
 
 class IncrementalLoad:
-    """Folders of one incremental load: the target log and its bases."""
+    """Folders of one incremental load: the target's batches and their bases."""
 
     def __init__(self, spark: SparkSession, target: str, state_dir: str, compact_every: int = 24):
         self.spark = spark
         self.target = BatchLog(target)
-        self.bases = BatchLog(f"{state_dir.rstrip('/')}/bases")
+        self.state_dir = state_dir.rstrip("/")
+        self.bases = BatchLog(f"{self.state_dir}/bases")
         self.compact_every = compact_every
 
     def committed(self) -> int:
@@ -69,62 +73,47 @@ class IncrementalLoad:
         since = self.last_hour(batch)
         if since is not None:
             lines = lines.where(F.col("landed_at") >= F.timestamp_seconds(F.lit(since)))
-        start = (F.floor(F.unix_seconds("landed_at") / HOUR) * HOUR).alias("h")
-        hours = [r[0] for r in lines.select(start).distinct().orderBy("h").collect()][:max_batches]
-        for number, hour in enumerate(hours, batch):
-            landed = F.col("landed_at")
-            inside = (landed >= F.timestamp_seconds(F.lit(hour))) & (landed < F.timestamp_seconds(F.lit(hour + HOUR)))
-            self._load_batch(lines.where(inside), number, hour)
+        hours = [r[0] for r in lines.select(_hour().alias("h")).distinct().orderBy("h").collect()][:max_batches]
+        for first in range(0, len(hours), self.compact_every):
+            backlog = hours[first : first + self.compact_every]
+            pivoted = self._pivot(lines, backlog[0], backlog[-1] + HOUR)
+            for number, hour in enumerate(backlog, batch + first):
+                if number and number % self.compact_every == 0:
+                    self.bases.write(self._merged(number), number - 1)
+                self.target.write(pivoted.where(F.col("loaded_hour") == hour), number)
         return len(hours)
 
-    def _stored(self, start: int, end: int) -> DataFrame | None:
-        """Sections stored before batch ``end``: the base made at ``start``
-        (holding every batch before it) plus the batch folders from ``start``."""
-        paths = [self.target.batch_path(b) for b in range(start, end)]
-        if start > 0:
+    def _pivot(self, lines: DataFrame, start: int, end: int) -> DataFrame:
+        """Partial sections by hour and key of the lines landed from ``start`` to before ``end``, written out by hour."""
+        landed = F.col("landed_at")
+        inside = (landed >= F.timestamp_seconds(F.lit(start))) & (landed < F.timestamp_seconds(F.lit(end)))
+        recs = clean_records(lines.where(inside)).withColumn("loaded_hour", _hour())
+        sections = pivot_sections(recs, log_order(recs), ["timestamp", "loaded_hour"], with_order=True)
+        folder = f"{self.state_dir}/pivoted-{uuid.uuid4().hex}"
+        sections.write.partitionBy("loaded_hour").parquet(folder)
+        return self.spark.read.schema(f"{_STORED}, loaded_hour long").parquet(folder)
+
+    def _merged(self, batches: int) -> DataFrame:
+        """Current sections of every key after the first ``batches`` batches.
+
+        Reads the latest base made before the last of them, and the batches since.
+        """
+        start = (batches - 1) // self.compact_every * self.compact_every
+        paths = [self.target.batch_path(b) for b in range(start, batches)]
+        if start:
             paths.append(self.bases.batch_path(start - 1))
-        if not paths:
-            return None
-        ordered = [F.col(f"o_{c}").alias(c) for c in SECTION_COLUMNS]
-        return self.spark.read.schema(self.stored_schema).parquet(*paths).select("timestamp", *ordered, "first_landed_at")
-
-    def _load_batch(self, batch_lines: DataFrame, batch: int, hour: int) -> None:
-        recs = clean_records(batch_lines)
-        partial = pivot_sections(recs, log_order(recs), extra_aggs=first_landed(), with_order=True)
-        kinds = {f.name: f.dataType for f in partial.schema}
-        self.stored_schema = T.StructType(
-            [T.StructField(c, kinds[c]) for c in ("timestamp", "first_landed_at")]
-            + [T.StructField(f"o_{c}", kinds[c]) for c in SECTION_COLUMNS]
-        )
-        window_start = (batch // self.compact_every) * self.compact_every
-        if batch > 0 and batch == window_start:
-            self._compact(batch)
-        stored = self._stored(window_start, batch)
-        if stored is not None:
-            previous = stored.join(partial.select("timestamp"), "timestamp", "left_semi")
-            partial = merge_sections(previous.unionByName(partial), extra=_EXTRA)
-        kept = {f"_o_{c}": F.col(c) for c in SECTION_COLUMNS}
-        with_values = partial.withColumns(kept).withColumns(
-            {c: F.col(c).getField("v") for c in SECTION_COLUMNS}
-        )
-        rows = widen(with_values, keep=[*kept, "first_landed_at"])
-        rows = rows.withColumnsRenamed({f"_o_{c}": f"o_{c}" for c in SECTION_COLUMNS})
-        self.target.write(rows.withColumn("loaded_hour", F.lit(hour).cast("long")), batch)
-
-    def _compact(self, before: int) -> None:
-        """Merge everything stored before batch ``before`` into base ``before - 1``."""
-        stored = self._stored(before - self.compact_every, before)
-        merged = merge_sections(stored, extra=_EXTRA)
-        self.bases.write(merged.withColumnsRenamed({c: f"o_{c}" for c in SECTION_COLUMNS}), before - 1)
+        return merge_sections(self.spark.read.schema(_STORED).parquet(*paths))
 
     def table(self) -> DataFrame:
-        """The target table: the latest row of every key."""
-        schema = ", ".join(f"{c} string" for c in WIDE_NAMES)
-        rows = self.spark.read.schema(f"{schema}, {BATCH_COLUMN} long").parquet(self.target.path)
-        latest = rows.groupBy("timestamp").agg(
-            F.max_by(F.struct(*WIDE_NAMES[1:]), F.col("batch")).alias("_row")
-        )
-        return latest.select("timestamp", *[F.col("_row").getField(c).alias(c) for c in WIDE_NAMES[1:]])
+        """The target table: one current wide row for every key."""
+        batches = self.committed()
+        sections = self._merged(batches) if batches else self.spark.createDataFrame([], _STORED)
+        return widen(strip_order(sections))
+
+
+def _hour() -> Column:
+    """Start of the hour of landing, in epoch seconds."""
+    return F.floor(F.unix_seconds("landed_at") / HOUR) * HOUR
 
 
 def incremental_log_load(

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..operators import extract
 from ..operators.records import clean_records as _clean
 from ..operators.records import log_order
-from ..operators.sections import pivot_sections
 from ..operators.tokens import payload_attributes as _attributes
 from ..operators.tokens import payload_tokens as _tokens
 from ..functions import decode_twice
@@ -93,8 +92,3 @@ def decoded_tokens(lines: DataFrame) -> DataFrame:
 def section_table(lines: DataFrame, names, tcp_layout: str = "compat") -> DataFrame:
     """Chosen wide columns of every transaction, from its sections."""
     return extract.extract_columns(lines_to_sections(lines), names, tcp_layout)
-
-
-def sections_of_records(records: DataFrame) -> DataFrame:
-    """Sections of already cleaned records ordered by log position."""
-    return pivot_sections(records, log_order(records))
