@@ -69,8 +69,8 @@ class _Block:
 def _dealt(values: np.ndarray, first: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Each hash's bucket, and the order in which hashes are sent.
 
-    Within a bucket they go in the order of the text, so that the documents
-    sent along come in long runs, which compress well.
+    Within a bucket they go in the order of the text, so that the ids of the
+    documents sent along ascend.
     """
     bucket = values % np.uint64(buckets)
     return bucket, np.lexsort((first, bucket))
@@ -85,6 +85,20 @@ def _sent(values: np.ndarray, full: bool) -> np.ndarray:
     return values if full else (values >> np.uint64(32)).astype(np.uint32)
 
 
+def _packed(docs: np.ndarray) -> bytes:
+    """Ascending document ids as steps from one to the next, equal bytes of all steps together.
+
+    Most steps are small, so most of those bytes are zero and compress to nothing.
+    """
+    return np.diff(docs, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    """The document ids of :func:`_packed`."""
+    steps = np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.int64).ravel())
+
+
 def _answered(block: _Block, answers: pa.Table, levels: list[int], buckets: int) -> np.ndarray | None:
     """Narrows the block's starts by the answers so far.
 
@@ -124,7 +138,7 @@ def _ask(length: int, levels: list[int], buckets: int) -> Callable:
                 "bucket": pa.array(used.astype(np.int64)),
                 "block": pa.array(rows.column("block").to_pylist()[:1] * len(parts), pa.int64()),
                 "hashes": pa.array([_sent(values[p], level == length).tobytes() for p in parts], pa.binary()),
-                "docs": pa.array([docs[p].tobytes() if level == length else b"" for p in parts], pa.binary()),
+                "docs": pa.array([_packed(docs[p]) if level == length else b"" for p in parts], pa.binary()),
             }
         )
 
@@ -140,7 +154,7 @@ def _answer(length: int) -> Callable:
         parts = [np.frombuffer(x, dtype=kind) for x in rows.column("hashes").to_pylist()]
         hashes = np.concatenate(parts)
         if full:
-            docs = np.concatenate([np.frombuffer(x, dtype=np.int64) for x in rows.column("docs").to_pylist()])
+            docs = np.concatenate([_unpacked(x) for x in rows.column("docs").to_pylist()])
             order = np.lexsort((docs, hashes))
             bit = np.zeros(len(hashes), dtype=bool)
             bit[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
