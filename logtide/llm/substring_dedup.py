@@ -5,16 +5,18 @@ repeated are windows of twice the length looked up, and so on up to the
 length asked for; where nothing repeats, nothing more is sent.  Documents are
 handled in blocks.  A block sends each distinct window hash once, however
 often it occurs there, and gets back one bit for it, so a passage that very
-many documents share costs one entry for each block.
+many documents share costs one entry for each block.  Texts travel
+compressed, because each lookup needs them in their blocks again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +35,25 @@ _ANSWERS = "level int, bucket long, block long, bits binary"
 _NO_DOCUMENT = np.iinfo(np.int64).min
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (block, doc_id, text) with each text compressed; null becomes empty."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        texts = [compress(t.as_py() or b"") for t in batch.column("text").cast(pa.binary())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("block"), batch.column("doc_id"), pa.array(texts, pa.binary())], ["block", "doc_id", "text"]
+        )
+
+
 class _Block:
     """The words of a block's documents and the windows still taken for repeated."""
 
     def __init__(self, rows: pa.Table, length: int):
         order = pa.compute.sort_indices(rows, sort_keys=[("doc_id", "ascending")], null_placement="at_start")
-        self.rows = rows.take(order).combine_chunks()
+        rows = rows.take(order).combine_chunks()
+        expand = zstandard.ZstdDecompressor().decompress
+        texts = pa.array([expand(t.as_py()) for t in rows.column("text")], pa.binary()).cast(pa.string())
+        self.rows = rows.set_column(rows.column_names.index("text"), "text", texts)
         self.doc_ids = self.rows.column("doc_id").fill_null(_NO_DOCUMENT).to_numpy()
         hashes, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
         for _, words in split_words(self.rows.column("text")):
@@ -215,7 +230,7 @@ def remove_repeated_passages(docs: DataFrame, shortest: int = SHORTEST, doubling
     buckets = blocks // BLOCKS_PER_BUCKET + 1
     doc_id = F.col("doc_id").cast("long")
     placed = docs.select(F.pmod(F.xxhash64(doc_id), F.lit(blocks)).alias("block"), doc_id.alias("doc_id"), "text")
-    by_block = placed.groupBy("block")
+    by_block = placed.mapInArrow(_compress, "block long, doc_id long, text binary").groupBy("block")
     answers = None
     for i in range(len(levels)):
         ask = _ask(length, levels[: i + 1], buckets)
