@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .corpus import held_out, keep_documents, read_corpus
@@ -212,6 +212,11 @@ def _label(model: LanguageScores, penalty: float) -> Callable:
     return run
 
 
+def _lettered() -> Column:
+    """Whether a row's text has a letter."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageScores, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """Languages of each text: doc_id, lang_pred, score, spans.
 
@@ -222,7 +227,6 @@ def identify(docs: DataFrame, model: LanguageScores, penalty: float = SWITCH_PEN
     a model without languages, is ``und`` with score 0 and no spans.  Other
     columns are ignored.
     """
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
         return docs.select(
             "doc_id",
@@ -230,7 +234,7 @@ def identify(docs: DataFrame, model: LanguageScores, penalty: float = SWITCH_PEN
             F.lit(0.0).alias("score"),
             F.array().cast("array<struct<start:int,end:int,lang:string>>").alias("spans"),
         )
-    found = docs.select("doc_id", "text", lettered.alias("lettered")).mapInArrow(
+    found = docs.select("doc_id", "text", _lettered().alias("lettered")).mapInArrow(
         _label(model, penalty),
         "doc_id long, lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>, lettered boolean",
     )
@@ -243,9 +247,14 @@ def identify(docs: DataFrame, model: LanguageScores, penalty: float = SWITCH_PEN
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts in no language; the rows' own labels teach the languages."""
-    model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
-    return keep_documents(docs, identify(docs, model).where(F.col("lang_pred") != UNDETERMINED))
+    """``docs`` without texts in no language; the rows' own labels teach the languages.
+
+    Without any label no language can be told from another, and every text
+    with a letter stays.
+    """
+    model = learn_languages(docs)
+    found = identify(docs, model).where(F.col("lang_pred") != UNDETERMINED) if model.languages else docs.where(_lettered())
+    return keep_documents(docs, found)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logtide.llm import bpe
@@ -138,3 +139,10 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert [got[i]["lang_pred"] for i in range(1, 6)] == ["de", "en", "und", "und", "el"]
     assert [(s["start"], s["end"], s["lang"]) for s in got[2]["spans"]] == [(0, 8, "en"), (8, 16, "de"), (16, 24, "en")]
     assert {r["lang_pred"] for r in identify(docs, learn_languages(labelled.limit(0))).collect()} == {"und"}
+
+
+def test_languages_are_learned_from_any_labels_or_none(spark):
+    rows = [(6, "the small dog", "en"), (12, "der kleine hund", "de"), (13, "the dog", None), (14, "12 !!", None), (15, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for table in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        assert sorted(r["doc_id"] for r in drop_undetermined(table).collect()) == [6, 12, 13]
