@@ -49,11 +49,12 @@ class _Block:
     """The words of a block's documents and the windows still taken for repeated."""
 
     def __init__(self, rows: pa.Table, length: int):
-        order = pa.compute.sort_indices(rows, sort_keys=[("doc_id", "ascending")], null_placement="at_start")
-        rows = rows.take(order).combine_chunks()
         expand = zstandard.ZstdDecompressor().decompress
         texts = pa.array([expand(t.as_py()) for t in rows.column("text")], pa.binary()).cast(pa.string())
-        self.rows = rows.set_column(rows.column_names.index("text"), "text", texts)
+        rows = rows.set_column(rows.column_names.index("text"), "text", texts)
+        # Answers are bits in the order of the text, so rows that share an id need an order of their own.
+        keys = [("doc_id", "ascending"), ("text", "ascending")]
+        self.rows = rows.take(pa.compute.sort_indices(rows, sort_keys=keys, null_placement="at_start")).combine_chunks()
         self.doc_ids = self.rows.column("doc_id").fill_null(_NO_DOCUMENT).to_numpy()
         hashes, sizes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
         for _, words in split_words(self.rows.column("text")):
@@ -221,7 +222,7 @@ def remove_repeated_passages(docs: DataFrame, shortest: int = SHORTEST, doubling
 
     Every row of ``docs`` gives one row.  A null or empty text has no words.
     A null ``doc_id`` comes before all others, and rows that repeat an id
-    follow each other.  Other columns are ignored.
+    follow each other in the order of their texts.  Other columns are ignored.
     """
     length = shortest << doublings
     levels = [shortest << i for i in range(doublings + 1)]

@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ from logtide.llm.decontamination import contamination, drop_contaminated
 from logtide.llm.exact_dedup import drop_exact_copies, exact_groups
 from logtide.llm.language_id import drop_undetermined, identify, learn_languages
 from logtide.llm.near_dedup import drop_near_copies, near_groups
-from logtide.llm.substring_dedup import remove_repeated_passages
+from logtide.llm.substring_dedup import _Block, _compress, remove_repeated_passages
 
 _random = random.Random(5)
 VOCABULARY = ["".join(_random.choices("abcdefgh", k=5)) for _ in range(400)]
@@ -118,6 +119,18 @@ def test_repeated_passages_match_brute_force(documents):
         assert got[doc_id] == (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
 
 
+def test_blocks_do_not_depend_on_the_order_of_arrival():
+    rows = [(None, prose(30, 1)), (None, prose(30, 2)), (7, prose(30, 3)), (7, prose(30, 4)), (7, None)]
+
+    def asked(rows):
+        ids, texts = zip(*rows)
+        batch = pa.record_batch({"block": pa.array([0] * len(ids)), "doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts)})
+        values, _, _, first = _Block(pa.Table.from_batches(_compress([batch])), 20).look_up(20)
+        return dict(zip(values.tolist(), first.tolist()))
+
+    assert asked(rows) == asked(rows[::-1])
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(documents):
     definition = bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = ["it's  two\n\n lines \t", "x<|endoftext|> y", "café 中文 \U0001f600  　 z", "word " * 9000, " " * 50]
