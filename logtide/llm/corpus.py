@@ -27,6 +27,25 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Texts under keys that tell rows apart: doc_id, text.
+
+    The key takes the place of ``doc_id`` and is never null.  It holds the id
+    and a 128-bit hash of the text, so different texts that share an id, or
+    have none, differ.  Keys sort by id, with null ids last.
+    """
+    return docs.select(_key().alias("doc_id"), "text")
+
+
+def _key() -> Column:
+    return F.struct(
+        F.col("doc_id").isNull().alias("unnamed"),
+        F.col("doc_id").alias("doc_id"),
+        F.xxhash64("text").alias("a"),
+        F.xxhash64(F.lit(1), "text").alias("b"),
+    )
+
+
 def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``, one row per id.
 

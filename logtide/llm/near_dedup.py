@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .corpus import keep_documents, read_corpus
+from .corpus import keep_documents, keyed, read_corpus
 from .words import Words, mix, split_words, window_hashes
 
 SHINGLE_WORDS = 5
@@ -92,7 +92,7 @@ def _links(size: int, similarity: int):
     """Within one block, links that join all its documents that are linked at all."""
 
     def run(group: pa.Table) -> pa.Table:
-        ids = group.column("doc_id").to_pylist()
+        ids = group.column("node").to_pylist()
         sets = [s for _, words in split_words(group.column("text"), lower=True) for s in shingle_sets(words, size)]
         signatures = np.stack([signature(s) for s in sets])
         sizes = np.array([len(s) for s in sets])
@@ -115,58 +115,77 @@ def _links(size: int, similarity: int):
     return run
 
 
-def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
-    """Groups of linked documents: doc_id, n_shingles, component_id, kept.
-
-    Two documents are linked if their sets of ``shingle_words``-word shingles
-    have a Jaccard similarity of at least ``similarity`` per cent.  Words are
-    separated by white space; A-Z are lower-cased.  A text of fewer words is
-    one shingle.  ``component_id`` is the smallest ``doc_id`` reachable over
-    links, and that document is kept.
-
-    Every row of ``docs`` gives one row.  A null or empty text has no
-    shingles and no links.  Rows with a null ``doc_id`` have no component
-    and are kept.  Other columns are ignored.
-    """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def _group(texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
+    """For each row of :func:`keyed` texts: doc_id, n_shingles, first (the smallest key of its group)."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
     described = texts.mapInArrow(
-        _describe(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+        _describe(shingle_words), f"doc_id {kind}, n_shingles long, set_a long, set_b long, bands array<long>"
     ).checkpoint()
     key = ["n_shingles", "set_a", "set_b"]
+    # Distinct sets are the nodes; their numbers hold because they are written out.
     sets = (
-        described.where("n_shingles > 0 and doc_id is not null")
+        described.where("n_shingles > 0")
         .groupBy(*key)
         .agg(F.min("doc_id").alias("same"), F.first("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
 
-    entries = sets.select("same", F.posexplode("bands").alias("band", "value"))
-    buckets = entries.groupBy("band", "value").agg(F.min("same").alias("dst"), F.count(F.lit(1)).alias("n"))
+    entries = sets.select("node", F.posexplode("bands").alias("band", "value"))
+    buckets = entries.groupBy("band", "value").agg(F.min("node").alias("dst"), F.count(F.lit(1)).alias("n"))
     buckets = buckets.where("n > 1").drop("n").checkpoint()
-    together = connected_components(entries.join(buckets, ["band", "value"]).select(F.col("same").alias("src"), "dst"))
+    together = connected_components(entries.join(buckets, ["band", "value"]).select(F.col("node").alias("src"), "dst"))
 
-    members = sets.join(together, sets["same"] == together["id"]).select("same", "component", "n_shingles").checkpoint()
+    members = sets.join(together, sets["node"] == together["id"]).select("node", "same", "component", "n_shingles").checkpoint()
     blocks = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
-    own = F.pmod(F.xxhash64("same"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = members.join(blocks, "component").select(
-        "same", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+        "node", "same", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    )
+    placed = placed.select(
+        "node", "same", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
-    placed = placed.select("same", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     links = (
         texts.dropDuplicates(["doc_id"]).join(placed, texts["doc_id"] == placed["same"])
-        .select("doc_id", "text", "component", "low", "high")
+        .select("node", "text", "component", "low", "high")
         .groupBy("component", "low", "high")
         .applyInArrow(_links(shingle_words, similarity), "src long, dst long")
     )
-    linked = connected_components(links)
-    found = sets.join(linked, sets["same"] == linked["id"], "left").select(
-        *key, F.coalesce("component", "same").alias("component_id")
+    linked = connected_components(links).checkpoint()
+    firsts = (
+        linked.join(sets.select("node", "same"), linked["id"] == F.col("node"))
+        .groupBy("component")
+        .agg(F.min("same").alias("first"))
+        .checkpoint()
+    )
+    found = sets.join(linked.join(firsts, "component").select("id", "first"), F.col("node") == F.col("id"), "left").select(
+        *key, F.coalesce("first", "same").alias("first")
     ).checkpoint()
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return described.join(found, key, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+    return described.join(found, key, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"))
+
+
+def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """Groups of linked documents: doc_id, n_shingles, component_id, kept.
+
+    Two documents are linked if their sets of ``shingle_words``-word shingles
+    have a Jaccard similarity of at least ``similarity`` per cent.  Words are
+    separated by white space; A-Z are lower-cased.  A text of fewer words is
+    one shingle.  ``component_id`` is the smallest ``doc_id`` reachable over
+    links, and that document is kept.
+
+    Every row of ``docs`` gives one row.  A null or empty text has no
+    shingles and no links.  Different texts that share a ``doc_id`` are
+    documents of their own.  A null ``doc_id`` comes after all others, so
+    such a row is kept only if no linked document has an id, and
+    ``component_id`` is null then.  Other columns are ignored.
+    """
+    return _group(keyed(docs), shingle_words, similarity).select(
+        "doc_id.doc_id",
+        "n_shingles",
+        F.col("first.doc_id").alias("component_id"),
+        (F.col("doc_id") == F.col("first")).alias("kept"),
     )
 
 

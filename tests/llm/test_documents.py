@@ -61,6 +61,17 @@ def test_near_groups_follow_links_and_equal_sets(documents):
     assert got[None][1:] == (None, True)
 
 
+def test_near_groups_tell_texts_under_one_id_apart(documents):
+    rows = []
+    for i in range(6):
+        words = prose(200, 50 + i).split()
+        rows += [(60, " ".join(words)), (70 + i, " ".join([*words[:195], "other"]))]
+    rows += [(None, prose(200, 60)), (None, prose(200, 60) + " more")]
+    got = [(r["doc_id"], r["component_id"], r["kept"]) for r in near_groups(documents(*rows), 2).collect()]
+    assert sorted(x for x in got if x[0]) == [(60, 60, True)] * 6 + [(70 + i, 60, False) for i in range(6)]
+    assert sorted(x for x in got if not x[0]) == [(None, None, False), (None, None, True)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()))
