@@ -46,10 +46,11 @@ def _key() -> Column:
     )
 
 
-def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, one row per id.
+def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key of :func:`keyed` is a ``doc_id`` of ``kept``.
 
-    Rows that repeat a ``doc_id`` are copies of one document; any one stays.
-    All columns of ``docs`` are returned.
+    Rows with equal ids and equal texts are copies of one document; any one
+    stays.  All columns of ``docs`` are returned.
     """
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    keys = kept.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", _key()).join(keys, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.sizing import broadcast_if_small
-from .corpus import keep_documents, read_corpus
+from .corpus import keep_documents, keyed, read_corpus
 
 # Words that a shared passage must have, and words in a hashed run.
 SPAN = 10
@@ -159,7 +159,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN, gram:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
-    return keep_documents(docs, contamination(docs, benchmark).where("n_hit = 0"))
+    return keep_documents(docs, contamination(keyed(docs), benchmark).where("n_hit = 0"))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

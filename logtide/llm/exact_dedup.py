@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import keep_documents, read_corpus
+from .corpus import keep_documents, keyed, read_corpus
 
 # A chunk ends at the first sentence end past MIN_CHUNK characters, and at
 # MAX_CHUNK characters if there is none.
@@ -86,7 +86,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of equal texts."""
-    return keep_documents(docs, exact_groups(docs).where("kept"))
+    return keep_documents(docs, exact_groups(keyed(docs)).where("kept"))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

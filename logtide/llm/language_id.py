@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import held_out, keep_documents, read_corpus
+from .corpus import held_out, keep_documents, keyed, read_corpus
 from .words import split_words
 
 UNDETERMINED = "und"
@@ -236,7 +236,8 @@ def identify(docs: DataFrame, model: LanguageScores, penalty: float = SWITCH_PEN
         )
     found = docs.select("doc_id", "text", _lettered().alias("lettered")).mapInArrow(
         _label(model, penalty),
-        "doc_id long, lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>, lettered boolean",
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, "
+        "spans array<struct<start:int,end:int,lang:string>>, lettered boolean",
     )
     return found.select(
         "doc_id",
@@ -253,7 +254,8 @@ def drop_undetermined(docs: DataFrame) -> DataFrame:
     with a letter stays.
     """
     model = learn_languages(docs)
-    found = identify(docs, model).where(F.col("lang_pred") != UNDETERMINED) if model.languages else docs.where(_lettered())
+    texts = keyed(docs)
+    found = identify(texts, model).where(F.col("lang_pred") != UNDETERMINED) if model.languages else texts.where(_lettered())
     return keep_documents(docs, found)
 
 

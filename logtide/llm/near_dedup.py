@@ -191,7 +191,7 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
-    return keep_documents(docs, near_groups(docs).where("kept"))
+    return keep_documents(docs, _group(keyed(docs), SHINGLE_WORDS, SIMILARITY).where("doc_id = first"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,10 +46,26 @@ def test_filters_keep_columns_and_accept_empty_tables(documents, drop):
     docs = documents(*ODD)
     kept = drop(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()).count(5) == 1
+    ids = [r["doc_id"] for r in kept.collect()]
+    assert ids.count(5) == 1 and ids.count(None) == 1
     assert drop(docs.limit(0)).count() == 0
 
 
+def test_filters_judge_each_text_under_a_shared_or_missing_id(spark, documents):
+    item = prose(20, 70)
+    clean = [(None, prose(50, 71)), (None, prose(50, 72)), (5, prose(50, 73)), (5, prose(50, 74))]
+    docs = documents(*clean, (5, item), (None, item), (5, "12 !!"), (None, None))
+    table = spark.createDataFrame([(1, item)], "item_id long, text string")
+
+    def texts(kept):
+        return sorted(r["text"] or "" for r in kept.collect())
+
+    good = sorted(text for _, text in clean)
+    assert texts(drop_undetermined(docs)) == sorted([*good, item, item])
+    assert texts(drop_exact_copies(docs)) == texts(drop_near_copies(docs)) == sorted([*good, item, "12 !!", ""])
+    assert texts(drop_contaminated(docs, table)) == sorted([*good, "12 !!", ""])
+
+
 def test_near_groups_follow_links_and_equal_sets(documents):
     words = prose(200, 2).split()
     near = [*words[:190], *prose(10, 3).split()]
