@@ -83,7 +83,7 @@ class Matcher(dict):
     """The lexicon term that each word stands for, and its edits; None for most words."""
 
     def __init__(self, terms: list[str]):
-        self.trie = Trie(terms)
+        self.trie = Trie([t for t in terms if len(t) >= FORGIVING_LENGTH])
         self.exact = set(terms)
         # One edit leaves the first or the second half of a term as it is.
         self.heads: dict[str, set[int]] = {}
@@ -117,8 +117,6 @@ class Matcher(dict):
             found = (word, 0)
         elif self.half_known(word):
             found = self.trie.closest(word, 1)
-            if found and len(found[0]) < FORGIVING_LENGTH:
-                found = None
         self[token] = found
         return found
 

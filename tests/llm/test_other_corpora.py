@@ -56,6 +56,7 @@ def test_totals_follow_signed_changes_and_ignore_repeated_commits(spark, scratch
 def test_misspelled_terms_are_found_and_quotations_weigh_less(spark):
     assert Trie(["dolt", "oaf"]).closest("dollt", 1) == ("dolt", 1) and Trie(["dolt"]).closest("colts", 1) is None
     assert Matcher(["nitwit"])["nitwt"] == ("nitwit", 1) and Matcher(["oaf"])["oak"] is None
+    assert Matcher(["oaf", "oafs"])["oafe"] == ("oafs", 1) and Matcher(["oaf", "oafs"])["oaf"] == ("oaf", 0)
     other = ["rain", "sun", "wind", "snow", "hail", "fog", "dew", "ice", "mist", "frost"]
     rows = [(i, " ".join([f"{w}{c}" for c in "abcdefghijkl"] + ["nitwit"])) for i, w in enumerate(other)]
     rows += [(100 + i, f"calm {w} over {w}land") for i, w in enumerate(other)]
