@@ -1,9 +1,10 @@
-"""Order-insensitive comparison of Spark and DuckDB results."""
+"""Test table folders, and order-insensitive comparison of Spark and DuckDB results."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -16,6 +17,11 @@ TABLES = ("traffic_lines", "traffic_records", "case_labels", "sensors")
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def data_dir(name: str) -> str:
+    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, odd, ...)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from compare import duck_rows, first_difference, spark_rows
-from conftest import data_dir
+from compare import data_dir, duck_rows, first_difference, spark_rows
 
 from logtide.plans import runs
 from logtide.plans.oracles import ORACLE_SQL

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from conftest import data_dir
+from compare import data_dir
 
 from logtide.plans.jobs import log_to_table
 from logtide.sources.tables import read_traffic_lines, table_path

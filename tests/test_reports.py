@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import data_dir
+from compare import data_dir
 from pyspark.sql import functions as F
 
 from logtide.functions import jtrim, KNOWN_TAGS

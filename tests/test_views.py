@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from compare import data_dir
 
 from logtide.plans import runs
 
