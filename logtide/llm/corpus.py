@@ -28,6 +28,20 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
+def draw_labelled(docs: DataFrame, labels: DataFrame, column: str, documents: int) -> DataFrame:
+    """About ``documents`` rows of ``docs`` whose id has a label 0 or 1 in ``labels``, with that label as ``label``.
+
+    They are drawn by a hash of their id, so the drawn ids stay few however
+    many labels there are, and ``docs`` is joined to them where it is read.
+    Of several labels of one id, the greatest counts.
+    """
+    known = labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull())
+    share = documents / max(known.count(), 1)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    drawn = drawn.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
+    return docs.join(F.broadcast(drawn), "doc_id")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Texts under keys that tell rows apart: doc_id, text.
 
