@@ -17,12 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import held_out, read_corpus
+from .corpus import draw_labelled, held_out, read_corpus
 
-# Labelled documents, about, that are learned from, and the largest lexicon and context table.
+# Labelled documents, about, that are learned from.  They bound the lexicon and the context words.
 SAMPLE_DOCUMENTS = 50_000
-LEXICON_TERMS = 5_000
-CONTEXT_WORDS = 20_000
 
 # Independent toxic documents a term must stand in, and its share of toxic ones.
 SUPPORT = 5
@@ -184,7 +182,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     row; null ids and repeated rows pass through.  Null and empty texts score
     like any text without finds.  Other columns are ignored.
     """
-    tokens = docs.select("doc_id", _tokens(F.col("text")).alias("tokens"))
+    return _score_tokens(docs.select("doc_id", _tokens(F.col("text")).alias("tokens")), model)
+
+
+def _score_tokens(tokens: DataFrame, model: ToxicityModel) -> DataFrame:
     return tokens.mapInArrow(_find(model), f"doc_id long, score double, hits {_HITS}")
 
 
@@ -203,7 +204,7 @@ def learn_lexicon(labelled: DataFrame) -> list[str]:
     seen = families.select("toxic", "family", F.explode_outer("words").alias("term")).where("term != ''").distinct()
     counts = seen.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
     terms = counts.where((F.col("toxic") >= SUPPORT) & (F.col("toxic") >= PRECISION * F.col("n")))
-    return [r["term"] for r in terms.orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS).collect()]
+    return sorted(r["term"] for r in terms.collect())
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
@@ -212,13 +213,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_D
     About ``documents`` labelled documents are used, drawn by a hash of their
     id, and each of them whole.  Without labels, every text scores alike.
     """
-    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    share = documents / max(known.count(), 1)
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    labelled = docs.select("doc_id", "text", _tokens(F.col("text")).alias("tokens")).join(drawn, "doc_id").checkpoint()
-    model = ToxicityModel(learn_lexicon(labelled))
+    drawn = draw_labelled(docs.select("doc_id", "text"), labels, "toxic", documents)
+    # Each row takes the label as its id, so the scoring pass hands it on.
+    labelled = drawn.select(F.col("label").cast("long").alias("doc_id"), _tokens(F.col("text")).alias("tokens")).checkpoint()
+    model = ToxicityModel(learn_lexicon(labelled.withColumnRenamed("doc_id", "toxic")))
 
-    found = score_toxicity(labelled, model).join(drawn, "doc_id").select("toxic", "hits").checkpoint()
+    found = _score_tokens(labelled, model).select(F.col("doc_id").alias("toxic"), "hits").checkpoint()
     sums = [F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")]
     hits = found.select("toxic", F.explode("hits").alias("hit")).select("toxic", "hit.*")
     for r in hits.groupBy("term", "edits").agg(*sums).collect():  # at most two rows a term
@@ -230,8 +230,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_D
     base = _log_odds(*totals)
     nearby = hits.select("toxic", F.explode("context").alias("word")).groupBy("word").agg(*sums)
     # Only words that also stand near harmless finds tell the two apart.
-    telling = nearby.where("clean >= 3").orderBy(F.desc("clean"), "word").limit(CONTEXT_WORDS)
-    for r in telling.collect():
+    for r in nearby.where("clean >= 3").collect():
         model.context[r["word"]] = min(0.0, _log_odds(r["toxic"], r["clean"]) - base)
     without = found.where(F.size("hits") == 0).agg(*sums).first()
     model.nothing = min(-1.0, _log_odds(without["toxic"] or 0, without["clean"] or 0))
