@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .components import connected_components
 from .sizing import broadcast_if_small
 
 
@@ -18,7 +19,7 @@ def _nonempty_node(prefix: str, value: Column) -> Column:
     return F.when(value != "", F.concat(F.lit(prefix), value))
 
 
-# --- connected components ---------------------------------------------------------
+# --- identity clusters ------------------------------------------------------------
 
 
 def identity_edges(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,64 +53,16 @@ def identity_edges(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
-    )
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    linked = both.join(smallest, "u").where(F.col("v") > F.col("u"))
-    return linked.select(F.col("v").alias("src"), F.col("m").alias("dst"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(
-        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
-    )
-    smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    to_min = oriented.join(smallest, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    own = smallest.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return to_min.unionByName(own)
-
-
-def _normalise(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .distinct()
-    )
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, component)``: the smallest node reachable from each node.
+def identity_components(wide: DataFrame) -> DataFrame:
+    """Accounts, emails and sessions linked into identity clusters: node, component.
 
-    Alternates the large-star and small-star steps of Kiveris et al.
-    ("Connected Components in MapReduce and Beyond", 2014) until the edge
-    set stops changing; it then forms stars around each component's
-    smallest node.  Each round is a few shuffles of the edge set; the
-    number of rounds grows with the logarithm of the component size.
+    A component is named by its smallest node; a node without links is its own.
     """
-    current = _normalise(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _normalise(_small_star(_normalise(_large_star(current)))).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    links = current.select(F.col("src").alias("node"), F.col("dst").alias("other")).unionByName(
-        current.select(F.col("dst").alias("node"), F.col("src").alias("other"))
-    )
-    smallest = links.groupBy("node").agg(F.min("other").alias("_m"))
-    return nodes.join(smallest, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce(F.col("_m"), F.col("node"))).alias("component")
-    )
-
-
-def identity_components(wide: DataFrame) -> DataFrame:
-    """Accounts, emails and sessions linked into identity clusters."""
     nodes, edges = identity_edges(wide)
-    return connected_components(nodes, edges)
+    linked = connected_components(edges)
+    return nodes.join(linked, nodes["node"] == linked["id"], "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
 
 
 # --- personalised PageRank ---------------------------------------------------------------

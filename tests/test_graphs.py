@@ -7,8 +7,9 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from logtide.plans.graphs import connected_components, risk_propagation
 from logtide.operators.extract import WIDE_NAMES
+from logtide.plans.components import connected_components
+from logtide.plans.graphs import risk_propagation
 
 
 def _union_find(nodes, edges):
@@ -37,10 +38,16 @@ def test_components_match_union_find(spark, seed):
     edges = {tuple(sorted(rng.choice(nodes, 2, replace=False))) for _ in range(90)}
     chain = [(nodes[i], nodes[i + 1]) for i in range(100, 119)]
     edges |= set(chain)
-    node_df = spark.createDataFrame([(n,) for n in nodes], "node string")
     edge_df = spark.createDataFrame(sorted(edges), "src string, dst string")
-    got = {r.node: r.component for r in connected_components(node_df, edge_df).collect()}
-    assert got == _union_find(nodes, edges)
+    got = {r.id: r.component for r in connected_components(edge_df).collect()}
+    linked = {n for edge in edges for n in edge}
+    assert got == _union_find(sorted(linked), edges)
+
+
+def test_components_of_a_chain_and_a_star(spark):
+    edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
+    got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()))
+    assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
 def _wide(spark, pairs):
