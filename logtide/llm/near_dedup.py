@@ -2,10 +2,14 @@
 
 A document is its set of word shingles.  Documents with equal sets count as
 one.  Of each set, many universal hash functions keep their minimum; sets
-that agree on a whole band of minima fall into one candidate group.  Within
+that agree on a whole band of minima fall into one bucket, and all buckets
+with the same smallest member, their hub, form one candidate group.  Within
 such groups, signatures rule out most pairs and full sets confirm the rest,
-so every link reported is exact.  Groups too large for one task are compared
-block by block.
+so every link reported is exact, and components are built from those alone.
+
+A group too large for one task is dealt into blocks, each with the hub.  What
+is linked to the hub in its own block needs no further comparison with other
+blocks' members of that kind; only the others, the strays, meet every block.
 """
 
 from __future__ import annotations
@@ -14,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from ..plans.components import connected_components
 from .corpus import keep_documents, keyed, read_corpus
 from .words import Words, mix, split_words, window_hashes
 
@@ -31,7 +35,7 @@ ROWS = 5
 # deviations under SIMILARITY.
 SIGNATURE_SLACK = 0.18
 
-# Documents and shingles that one task compares with each other.
+# Documents and shingles, about, that a block holds.
 BLOCK_DOCS = 1000
 BLOCK_SHINGLES = 1_000_000
 
@@ -89,10 +93,15 @@ def _describe(size: int):
 
 
 def _links(size: int, similarity: int):
-    """Within one block, links that join all its documents that are linked at all."""
+    """Links that join all documents of a group that are linked at all, and its strays.
+
+    Rows are links (src, dst), and (src, null) for every document that these
+    do not join to the group's hub.
+    """
 
     def run(group: pa.Table) -> pa.Table:
         ids = group.column("node").to_pylist()
+        hub = group.column("hub")[0].as_py()
         sets = [s for _, words in split_words(group.column("text"), lower=True) for s in shingle_sets(words, size)]
         signatures = np.stack([signature(s) for s in sets])
         sizes = np.array([len(s) for s in sets])
@@ -109,12 +118,66 @@ def _links(size: int, similarity: int):
                 if 100 * both >= similarity * (sizes[i] + sizes[j] - both):
                     links.append((ids[i], ids[j]))
                     root[root == root[j]] = root[i]
+        if hub in ids:
+            links += [(ids[i], None) for i in np.flatnonzero(root != root[ids.index(hub)])]
         src, dst = zip(*links) if links else ((), ())
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
     return run
 
 
+def _compare(texts: DataFrame, placed: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
+    """:func:`_links` of each (hub, part, block) of ``placed``, with the hub of each stray."""
+    key = ["hub", "part", "block"]
+    rows = texts.join(placed, texts["doc_id"] == placed["same"]).select("node", "text", *key)
+    # Copies of a row share their id and text; one of them is compared.
+    rows = rows.repartition(*key).dropDuplicates(["node", *key])
+    kind = "hub long, src long, dst long"
+
+    def run(found: tuple, group: pa.Table) -> pa.Table:
+        links = _links(shingle_words, similarity)(group)
+        return links.add_column(0, "hub", pa.array([found[0].as_py()] * len(links), pa.int64()))
+
+    return rows.groupBy(*key).applyInArrow(run, kind)
+
+
+def _blocks(n: Column, shingles: Column) -> Column:
+    """How many tasks compare so many documents with so many shingles."""
+    return F.greatest(F.ceil(n / BLOCK_DOCS), F.ceil(shingles / BLOCK_SHINGLES), F.lit(1)).cast("int")
+
+
+def _numbers(n: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n - 1))
+
+
+def _confirmed_links(texts: DataFrame, sets: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
+    """Links (src, dst) between nodes of ``sets`` that join all that are linked at all."""
+    entries = sets.select("node", F.posexplode("bands").alias("band", "value"))
+    buckets = entries.groupBy("band", "value").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"))
+    shared = entries.join(buckets.where("n > 1").drop("n"), ["band", "value"]).select("node", "hub").distinct()
+    members = shared.join(sets.select("node", "same", "n_shingles"), "node").checkpoint()
+    groups = members.groupBy("hub").agg(_blocks(F.count(F.lit(1)), F.sum("n_shingles")).alias("blocks")).checkpoint()
+    columns = ["node", "same", "hub", "part", "block"]
+    dealt = members.join(groups, "hub").withColumn("part", F.lit(0))
+    own = dealt.where("node != hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    hubs = dealt.where("node = hub").withColumn("block", _numbers(F.col("blocks")))
+    placed = own.select(columns).unionByName(hubs.select(columns))
+    first = _compare(texts, placed, shingle_words, similarity).checkpoint()
+
+    # Strays of groups with several blocks, in parts of their own, meet each block.
+    strays = first.where("dst is null").select("hub", F.col("src").alias("node")).distinct()
+    strays = members.join(strays, ["hub", "node"]).join(groups.where("blocks > 1"), "hub").checkpoint()
+    if strays.isEmpty():
+        return first.select("src", "dst")
+    parts = strays.groupBy("hub").agg(_blocks(F.count(F.lit(1)), F.sum("n_shingles")).alias("parts")).checkpoint()
+    wandering = strays.join(parts, "hub").withColumn("part", F.pmod(F.xxhash64(F.lit(1), "node"), F.col("parts")).cast("int"))
+    wandering = wandering.withColumn("block", _numbers(F.col("blocks")))
+    visited = own.drop("part").join(parts, "hub").withColumn("part", _numbers(F.col("parts")))
+    met = wandering.select(columns).unionByName(visited.select(columns)).distinct()
+    second = _compare(texts, met, shingle_words, similarity)
+    return first.unionByName(second).select("src", "dst")
+
+
 def _group(texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     """For each row of :func:`keyed` texts: doc_id, n_shingles, first (the smallest key of its group)."""
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -131,29 +194,7 @@ def _group(texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
         .checkpoint()
     )
 
-    entries = sets.select("node", F.posexplode("bands").alias("band", "value"))
-    buckets = entries.groupBy("band", "value").agg(F.min("node").alias("dst"), F.count(F.lit(1)).alias("n"))
-    buckets = buckets.where("n > 1").drop("n").checkpoint()
-    together = connected_components(entries.join(buckets, ["band", "value"]).select(F.col("node").alias("src"), "dst"))
-
-    members = sets.join(together, sets["node"] == together["id"]).select("node", "same", "component", "n_shingles").checkpoint()
-    blocks = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = members.join(blocks, "component").select(
-        "node", "same", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    )
-    placed = placed.select(
-        "node", "same", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    )
-    links = (
-        texts.dropDuplicates(["doc_id"]).join(placed, texts["doc_id"] == placed["same"])
-        .select("node", "text", "component", "low", "high")
-        .groupBy("component", "low", "high")
-        .applyInArrow(_links(shingle_words, similarity), "src long, dst long")
-    )
-    linked = connected_components(links).checkpoint()
+    linked = connected_components(_confirmed_links(texts, sets, shingle_words, similarity)).checkpoint()
     firsts = (
         linked.join(sets.select("node", "same"), linked["id"] == F.col("node"))
         .groupBy("component")

@@ -14,8 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logtide.llm import bpe
-from logtide.llm.components import connected_components
+from logtide.llm import bpe, near_dedup
 from logtide.llm.decontamination import contamination, drop_contaminated
 from logtide.llm.exact_dedup import drop_exact_copies, exact_groups
 from logtide.llm.language_id import drop_undetermined, identify, learn_languages
@@ -77,6 +76,30 @@ def test_near_groups_follow_links_and_equal_sets(documents):
     assert got[None][1:] == (None, True)
 
 
+def test_near_groups_match_brute_force_also_in_blocks(documents, monkeypatch):
+    rng = random.Random(9)
+    rows = []
+    for family in range(4):
+        base = prose(120, 80 + family).split()
+        for copy in range(12):
+            # Single changed words; some copies are linked only through others.
+            for at in rng.sample(range(120), rng.randrange(1, 9)):
+                base[at] = rng.choice(VOCABULARY)
+            rows.append((100 * family + copy, " ".join(base)))
+    sets = {i: {tuple(t.split()[k : k + 2]) for k in range(len(t.split()) - 1)} for i, t in rows}
+    expected = {i: i for i in sets}
+    for _ in sets:
+        for i, a in sets.items():
+            for j, b in sets.items():
+                if 100 * len(a & b) >= 80 * len(a | b):
+                    expected[i] = min(expected[i], expected[j])
+    assert 4 < len(set(expected.values())) < len(rows)
+    for docs_of_a_block in (1000, 3):
+        monkeypatch.setattr(near_dedup, "BLOCK_DOCS", docs_of_a_block)
+        got = {r["doc_id"]: r["component_id"] for r in near_groups(documents(*rows), 2).collect()}
+        assert got == expected
+
+
 def test_near_groups_tell_texts_under_one_id_apart(documents):
     rows = []
     for i in range(6):
@@ -88,12 +111,6 @@ def test_near_groups_tell_texts_under_one_id_apart(documents):
     assert sorted(x for x in got if not x[0]) == [(None, None, False), (None, None, True)]
 
 
-def test_components_of_a_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
-    got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()))
-    assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
-
-
 def test_contamination_matches_brute_force(spark, documents):
     items = [(1, prose(40, 10)), (2, "Short, item!"), (3, None), (4, ""), (5, "the the the the the the the the the the the the"), (10, prose(12, 11))]
     passage = items[0][1].split()
