@@ -1,7 +1,8 @@
 """DuckDB statements of what the jobs return, used to test them.
 
 Each statement reads the tables as views under their own names
-(``traffic_lines``, ``traffic_records``, ``case_labels``, ``sensors``) and
+(``traffic_lines``, ``traffic_records``, ``portal_records``, ``case_labels``,
+``sensors``) and
 restates a job's rules directly in SQL, independently of the Spark code:
 the line split, key filters, last-wins by log position, the token rules,
 form decoding and the wide layout.  Approximate and sampled jobs have no
@@ -154,13 +155,13 @@ LOG_WIDE_LABELLED = (
 )
 
 
-def _feed_wide(clean: bool) -> str:
+def _feed_wide(clean: bool, feed: str = "traffic_records") -> str:
     key_filter = "WHERE txn_key <> '' AND upper(left(txn_key, 1)) <> 'T'" if clean else ""
     key = "translate(txn_key, 'JS', 'DD')" if clean else "txn_key"
     return f"""WITH feed AS (
   SELECT {key} AS timestamp, tag AS field, payload AS value, seq AS ord,
          received_at AS landed_at
-  FROM traffic_records {key_filter}
+  FROM {feed} {key_filter}
 ),{_sections_cte('feed')},{_wide_cte()}"""
 
 
@@ -416,7 +417,70 @@ FROM c LEFT JOIN wide w ON w.account_number = c.account_number AND w.account_num
   AND w.txn_time >= c.opened_at - INTERVAL 24 HOUR AND w.txn_time < c.opened_at
 GROUP BY 1, 2, 3"""
 
+PORTAL_WIDE = _feed_wide(True, "portal_records")
+
+# The latest earlier payee of each transfer, and that payee's latest earlier change.
+TAKEOVERS = f"""{PORTAL_WIDE},
+steps AS (SELECT account_number, timestamp, page, txn_time FROM wide WHERE account_number <> ''),
+payees AS (
+  SELECT t.account_number, t.timestamp, t.txn_time AS transfer_at,
+         max((p.txn_time, p.timestamp)) AS payee
+  FROM steps t JOIN steps p ON p.account_number = t.account_number
+   AND p.page = '/payee/add' AND (p.txn_time, p.timestamp) < (t.txn_time, t.timestamp)
+  WHERE t.page = '/transfer/confirm' GROUP BY ALL
+)
+SELECT y.account_number, y.timestamp, transfer_at, payee[1] AS payee_at, max(c.txn_time) AS changed_at
+FROM payees y JOIN steps c ON c.account_number = y.account_number
+ AND c.page IN ('/password/reset', '/profile/email') AND (c.txn_time, c.timestamp) < payee
+GROUP BY ALL HAVING max(c.txn_time) >= transfer_at - INTERVAL 60 MINUTE"""
+
+
+def _changed(name: str) -> str:
+    before = (
+        f"last_value(nullif({name}, '') IGNORE NULLS) OVER (PARTITION BY jsession_id "
+        "ORDER BY txn_time, timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    return f"coalesce({name} <> '' AND {name} <> {before}, false) AS {name.replace('_number', '')}_change"
+
+
+SESSION_CHANGES = f"""{PORTAL_WIDE}
+SELECT * FROM (
+  SELECT jsession_id, timestamp, txn_time AS seen_at, {_changed('account_number')},
+         {_changed('client_ip')}, {_changed('user_agent')}, eshr <> '' AS staff
+  FROM wide WHERE jsession_id <> ''
+) WHERE account_change OR client_ip_change OR user_agent_change"""
+
+PAGE_STEPS = f"""{PORTAL_WIDE},
+steps AS (
+  SELECT jsession_id, page,
+         lead(page) OVER (PARTITION BY jsession_id ORDER BY txn_time, timestamp) AS next_page
+  FROM wide WHERE jsession_id <> '' AND page <> ''
+)
+SELECT page, next_page, count(*) AS steps, count(DISTINCT jsession_id) AS sessions,
+       count(*) / sum(count(*)) OVER (PARTITION BY page) AS share
+FROM steps WHERE next_page IS NOT NULL GROUP BY page, next_page"""
+
+UNUSUAL_STAFF_HOURS = f"""{PORTAL_WIDE},
+hourly AS (
+  SELECT split_part(eshr, '|', 1) AS employee, date_trunc('hour', txn_time) AS hour_start,
+         count(DISTINCT account_number) AS accounts
+  FROM wide WHERE split_part(eshr, '|', 1) <> '' AND account_number <> '' GROUP BY ALL
+)
+SELECT employee, hour_start, accounts, usual_accounts FROM hourly
+JOIN (SELECT employee, median(accounts)::double AS usual_accounts FROM hourly GROUP BY 1) USING (employee)
+WHERE accounts > 3 * usual_accounts"""
+
+REQUEST_RATES = f"""{PORTAL_WIDE}
+SELECT account_number, date_trunc('minute', txn_time) AS minute_start, count(*) AS transactions,
+       count(*) FILTER (WHERE method = 'POST') AS post_requests, count(*) > 10 AS above_threshold
+FROM wide WHERE account_number <> '' GROUP BY 1, 2"""
+
 ORACLE_SQL: dict[str, str] = {
+    "takeover_sequences": TAKEOVERS,
+    "session_takeover_signals": SESSION_CHANGES,
+    "session_page_flows": PAGE_STEPS,
+    "staff_access_anomalies": UNUSUAL_STAFF_HOURS,
+    "account_request_rate": REQUEST_RATES,
     "log_to_table": WIDE_TRANSACTIONS,
     "records_to_table": f"{_feed_wide(True)} SELECT {WIDE_COLUMNS} FROM wide",
     "widen_records": f"{_feed_wide(False)} SELECT {WIDE_COLUMNS} FROM wide",

@@ -2,7 +2,7 @@
 
 Every function here takes a :class:`SparkSession` and the folder holding
 ``traffic_lines.parquet``, ``traffic_records.parquet``,
-``case_labels.parquet`` and ``sensors.parquet``, reads what it needs with a
+``portal_records.parquet``, ``case_labels.parquet`` and ``sensors.parquet``, reads what it needs with a
 declared schema and returns the job's result as a DataFrame (nothing is
 collected).  These are the jobs a scheduler or notebook calls by name.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.quality import flag_lines
 from ..operators.records import dedup_lines as _dedup
 from ..sources.tables import read_table, read_traffic_lines, table_path
-from . import clients, graphs, incremental, jobs, model, reports, views
+from . import clients, graphs, incremental, jobs, model, portal, reports, rings, views
 from .workspace import new_work_dir
 
 
@@ -272,6 +272,38 @@ def case_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.case_traffic_summary(_wide_t(spark, tables_dir), cases)
 
 
+# --- the logged-in area -----------------------------------------------------------------
+
+
+def _portal_t(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portal.feed_with_time(read_table(spark, tables_dir, "portal_records"))
+
+
+def takeover_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers that closely follow a change of credentials and a new payee."""
+    return portal.takeover_sequences(_portal_t(spark, tables_dir))
+
+
+def session_takeover_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions at which a session's account, client address or user agent changes."""
+    return portal.session_takeover_signals(_portal_t(spark, tables_dir))
+
+
+def session_page_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often one page follows another within a session."""
+    return portal.session_page_flows(_portal_t(spark, tables_dir))
+
+
+def staff_access_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which an employee touched far more accounts than usual."""
+    return portal.staff_access_anomalies(_portal_t(spark, tables_dir))
+
+
+def account_request_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per account and minute, with those above a threshold marked."""
+    return portal.account_request_rate(_portal_t(spark, tables_dir))
+
+
 # --- incremental load -----------------------------------------------------------------
 
 
@@ -294,6 +326,11 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graphs.identity_components(_wide(spark, tables_dir))
 
 
+def fraud_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How densely each account's group is linked by shared client addresses."""
+    return rings.fraud_rings(_wide(spark, tables_dir))
+
+
 def risk_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud risk spread from confirmed fraud accounts over shared addresses."""
     cases = read_table(spark, tables_dir, "case_labels")

@@ -30,6 +30,7 @@ SENSORS_SCHEMA = (
 SCHEMAS = {
     "traffic_lines": TRAFFIC_LINES_SCHEMA,
     "traffic_records": TRAFFIC_RECORDS_SCHEMA,
+    "portal_records": TRAFFIC_RECORDS_SCHEMA,
     "case_labels": CASE_LABELS_SCHEMA,
     "sensors": SENSORS_SCHEMA,
 }

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from logtide.sources.tables import table_path
 
-TABLES = ("traffic_lines", "traffic_records", "case_labels", "sensors")
+TABLES = ("traffic_lines", "traffic_records", "portal_records", "case_labels", "sensors")
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
