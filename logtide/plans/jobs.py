@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.extract import WIDE_NAMES, widen
-from ..operators.quality import flag_lines, line_reasons
+from ..operators.quality import flag_lines, flag_records, with_reasons
 from ..operators.records import clean_records, log_order, records_from_feed
 from ..operators.sections import pivot_sections
 from ..sources.tables import read_traffic_lines, read_traffic_records
@@ -64,7 +64,8 @@ def check_lines(lines: DataFrame) -> None:
     the ``line`` column once, with no shuffle.
     """
     bad = (
-        lines.select("shard", "line_no", F.explode(line_reasons(F.col("line"))).alias("reason"))
+        with_reasons(lines.select("shard", "line_no", "line"))
+        .select("shard", "line_no", F.explode("reasons").alias("reason"))
         .limit(1)
         .collect()
     )
@@ -137,9 +138,29 @@ def run_log_to_table(
     write_wide_table(log_to_table(lines, tcp_layout, **key_rules), output_path)
 
 
+def check_records(records: DataFrame) -> None:
+    """Raise :class:`BadLineError` naming a reason if any gateway record is bad."""
+    bad = flag_records(records).limit(1).collect()
+    if bad:
+        row = bad[0]
+        raise BadLineError(f"record {row['rec_id']} of {row['collector']} rejected ({row['reason']})")
+
+
 def run_records_to_table(
-    spark: SparkSession, input_path: str, output_path: str, tcp_layout: str = "compat"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    tcp_layout: str = "compat",
+    strict: bool = False,
+    quarantine_path: str | None = None,
 ) -> None:
-    """Read the gateway feed at ``input_path`` and write its wide table."""
+    """Read the gateway feed at ``input_path`` and write its wide table.
+
+    ``strict`` and ``quarantine_path`` act as in :func:`run_log_to_table`.
+    """
     records = read_traffic_records(spark, input_path)
+    if strict:
+        check_records(records)
+    elif quarantine_path:
+        flag_records(records).write.mode("overwrite").parquet(quarantine_path)
     write_wide_table(records_to_table(records, True, tcp_layout), output_path)

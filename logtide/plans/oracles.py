@@ -171,6 +171,9 @@ def _wide_select(cols: str) -> str:
 
 WIDE_TRANSACTIONS = _wide_select(WIDE_COLUMNS)
 
+# An escape that a lenient form decoder accepts.
+ESCAPE = "'%([0-9A-Fa-f]{2}|[+][0-9A-Fa-f]|-0)'"
+
 QUARANTINE_REASONS = f"""WITH pieces AS (
   SELECT DISTINCT line_id, shard, line_no, line,
          string_split(rtrim(line, chr(9)), chr(9)) AS p
@@ -205,7 +208,7 @@ reasons AS (
   UNION ALL
   SELECT line_id, shard, line_no, 'F5' FROM codes
    WHERE kept AND len(p) >= 3 AND tag = 'PARAMS'
-     AND len(list_filter(req, lambda v: contains(v, '%') AND regexp_matches(v, {BAD_ESCAPE}))) > 0
+     AND len(list_filter(req, lambda v: contains(regexp_replace(v, {ESCAPE}, '', 'g'), '%'))) > 0
   UNION ALL
   SELECT line_id, shard, line_no, 'F6' FROM codes
    WHERE kept AND len(p) >= 3 AND tag = 'PARAMS'
@@ -220,6 +223,17 @@ reasons AS (
 )
 SELECT DISTINCT line_id, shard, line_no, reason FROM reasons"""
 
+BAD_RECORDS = (
+    QUARANTINE_REASONS.replace(
+        """SELECT DISTINCT line_id, shard, line_no, line,
+         string_split(rtrim(line, chr(9)), chr(9)) AS p
+  FROM traffic_lines""",
+        """SELECT DISTINCT rec_id AS line_id, collector AS shard, seq AS line_no, 'x' AS line,
+         [txn_key, tag, payload] AS p
+  FROM traffic_records WHERE tag IS NOT NULL AND payload IS NOT NULL""",
+    ).replace("DISTINCT line_id, shard, line_no, reason", "DISTINCT line_id AS rec_id, shard AS collector, line_no AS seq, reason")
+)
+
 CLEAN_RECORDS = f"""WITH {LOG_RECORDS_CTE}
 SELECT line_id, shard, line_no, timestamp, field, value FROM urecs"""
 
@@ -485,6 +499,7 @@ ORACLE_SQL: dict[str, str] = {
     "records_to_table": f"{_feed_wide(True)} SELECT {WIDE_COLUMNS} FROM wide",
     "widen_records": f"{_feed_wide(False)} SELECT {WIDE_COLUMNS} FROM wide",
     "quarantine_bad_lines": QUARANTINE_REASONS,
+    "quarantine_bad_records": BAD_RECORDS,
     "dedup_lines": DISTINCT_LINES,
     "clean_records": CLEAN_RECORDS,
     "group_transactions": ORDERED_RECORDS,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import KNOWN_TAGS, is_trace_key, jtrim, line_pieces, normalize_key
 from ..operators.extract import WIDE_NAMES, widen
+from ..operators.ordered import with_latest_before
 from ..operators.records import clean_records as _clean
 from ..operators.records import keep_line, log_order
 from ..operators.sections import first_landed, pivot_sections
@@ -97,23 +98,29 @@ def key_skew(lines: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def late_lines(lines: DataFrame, threshold_seconds: int = 3600, salts: int = 64) -> DataFrame:
+def late_lines(
+    lines: DataFrame, threshold_seconds: int = 3600, salts: int = 64, hot_records: int = 100_000
+) -> DataFrame:
     """Records that landed over ``threshold_seconds`` after their key's first.
 
     Only keys whose landings span that long are joined back to their records.
-    A key of very many records is dealt over ``salts`` tasks.  Copies do not
-    change a key's first landing, so they are removed only from the result.
+    A key of over ``hot_records`` records is dealt over ``salts`` tasks; such
+    keys are few, and their number is checked before they are broadcast.
+    Copies do not change a key's first landing, so they are removed only from
+    the result.
     """
     recs = _clean(lines).select("line_id", "timestamp", "field", "landed_at")
     micros = F.unix_micros("landed_at") - F.unix_micros("first_landed_at")
     spans = recs.groupBy("timestamp").agg(
-        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("landed_at")
-    )
-    late_keys = spans.where(micros > threshold_seconds * 1_000_000).select(
-        "timestamp", "first_landed_at", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
-    )
-    salted = recs.withColumn("_salt", F.pmod(F.xxhash64("line_id"), F.lit(salts)).cast("int"))
-    late = salted.join(late_keys, ["timestamp", "_salt"]).where(micros > threshold_seconds * 1_000_000)
+        F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("_n")
+    )
+    late_keys = spans.where(micros > threshold_seconds * 1_000_000).select("timestamp", "first_landed_at", "_n").checkpoint()
+    hot = late_keys.where(F.col("_n") > hot_records).select("timestamp")
+    dealt = F.when(F.col("_hot"), F.pmod(F.xxhash64("line_id"), F.lit(salts)).cast("int")).otherwise(0)
+    salted = recs.join(broadcast_if_small(hot.withColumn("_hot", F.lit(True))), "timestamp", "left").withColumn("_salt", dealt)
+    copies = F.when(F.col("_n") > hot_records, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    first = late_keys.select("timestamp", "first_landed_at", F.explode(copies).alias("_salt"))
+    late = salted.join(first, ["timestamp", "_salt"]).where(micros > threshold_seconds * 1_000_000)
     return late.dropDuplicates(["line_id"]).select(
         "line_id",
         "timestamp",
@@ -450,12 +457,8 @@ def email_changes(wide_t: DataFrame) -> DataFrame:
         F.col("txn_time").alias("changed_at"),
         F.lower("customer_email_address").alias("email"),
     )
-    previous = F.lag("email").over(
-        Window.partitionBy("account_number").orderBy("changed_at", "timestamp")
-    )
-    changed = rows.withColumn("previous_email", previous).where(
-        F.col("previous_email").isNotNull() & (F.col("previous_email") != F.col("email"))
-    )
+    seen = with_latest_before(rows, "account_number", ["changed_at", "timestamp"], {"previous_email": F.col("email")})
+    changed = seen.where(F.col("previous_email") != F.col("email"))
     return changed.select("account_number", "timestamp", "changed_at", "previous_email", "email")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.quality import flag_lines
+from ..operators.quality import flag_lines, flag_records
 from ..operators.records import dedup_lines as _dedup
 from ..sources.tables import read_table, read_traffic_lines, table_path
 from . import clients, graphs, incremental, jobs, model, portal, reports, rings, views
@@ -54,6 +54,11 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flag_lines(_lines(spark, tables_dir))
 
 
+def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gateway record that strict mode would reject, with its reasons."""
+    return flag_records(_records(spark, tables_dir))
+
+
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed log with one row per line id."""
     return _dedup(_lines(spark, tables_dir))

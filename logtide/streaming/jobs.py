@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import jtrim, last_value_of, tokens
 from ..operators.extract import WIDE_NAMES, widen
-from ..operators.quality import flag_lines, line_reasons
+from ..operators.quality import flag_lines, with_reasons
 from ..operators.records import clean_records, log_order, records_from_feed
 from ..operators.sections import pivot_sections
 from ..sources.tables import TRAFFIC_LINES_SCHEMA, TRAFFIC_RECORDS_SCHEMA
@@ -124,7 +124,7 @@ def start_quarantine_lines(
 
     def route(fresh: DataFrame, batch_id: int) -> None:
         quarantine_log.write(flag_lines(fresh), batch_id)
-        passed_log.write(fresh.where(F.size(line_reasons(F.col("line"))) == 0), batch_id)
+        passed_log.write(with_reasons(fresh).where(F.size("reasons") == 0).drop("reasons"), batch_id)
 
     lines = read_line_stream(spark, source, files_per_trigger)
     return _start_on_new_lines(lines, route, checkpoint_dir, available_now)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtide.operators.extract import WIDE_NAMES
-from logtide.operators.quality import line_reasons
+from logtide.operators.quality import with_reasons
 from logtide.plans.jobs import BadLineError, log_to_table, log_to_table_strict
 
 
@@ -161,10 +161,17 @@ BAD = {
 @pytest.mark.parametrize("reason", sorted(BAD))
 def test_bad_line_reasons(spark, reason):
     df = _lines_df(spark, [BAD[reason]])
-    got = df.select(line_reasons(F.col("line")).alias("r")).first()["r"]
+    got = with_reasons(df).first()["reasons"]
     assert got == [reason]
 
 
+def test_lenient_escapes_are_no_error(spark):
+    codes = ["1:2:a%+1", "1:2:a%-0", "1:2:a%-1", "1:2:a%4"]
+    df = _lines_df(spark, [f"D1\tPARAMS\t_om_req_id={code}" for code in codes])
+    got = {r["line_no"]: r["reasons"] for r in with_reasons(df).collect()}
+    assert [got[i] for i in sorted(got)] == [[], [], ["F5"], ["F5"]]
+
+
 def test_overwritten_bad_value_still_fails_strict(spark):
     df = _lines_df(spark, ["D1\tPARAMS\t_om_req_id=1:2", "D1\tPARAMS\t_om_req_id=1:2:ab1"])
     with pytest.raises(BadLineError, match="F6"):
