@@ -65,7 +65,8 @@ def check_lines(lines: DataFrame) -> None:
     """
     bad = (
         with_reasons(lines.select("shard", "line_no", "line"))
-        .select("shard", "line_no", F.explode("reasons").alias("reason"))
+        .select("shard", "line_no", F.explode_outer("reasons").alias("reason"))
+        .where(F.col("reason").isNotNull())
         .limit(1)
         .collect()
     )
