@@ -26,8 +26,8 @@ from tokenizers import Tokenizer
 
 from .corpus import read_corpus
 
-# A fragment ends at the first certain cut past this many bytes.
-FRAGMENT_BYTES = 1 << 14
+# A fragment ends at the first certain cut past this many bytes, whatever the length of the text.
+FRAGMENT_BYTES = 64
 # Documents handed on at a time.
 DOCUMENTS = 256
 
@@ -97,29 +97,29 @@ class FragmentEncoder:
 
     def fragments(self, text: bytes) -> Iterator[bytes]:
         """Pieces of ``text`` that can be encoded on their own."""
-        if len(text) <= FRAGMENT_BYTES:
-            yield text
-            return
         view = np.frombuffer(text, dtype=np.uint8)
-        at = np.flatnonzero(self.cuts[view[:-1], view[1:]]) + 1
         start = 0
-        while start < len(text):
-            k = np.searchsorted(at, start + FRAGMENT_BYTES)
-            end = int(at[k]) if k < len(at) else len(text)
-            yield text[start:end]
-            start = end
+        for cut in (np.flatnonzero(self.cuts[view[:-1], view[1:]]) + 1).tolist():
+            if cut >= start + FRAGMENT_BYTES:
+                yield text[start:cut]
+                start = cut
+        if start < len(text):
+            yield text[start:]
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of one text, given in UTF-8."""
-        ids = [np.zeros(0, dtype=np.uint32)]
+        ids: list[int] = []
+        plain = self._plain(text)
         for fragment in self.fragments(text):
-            strange = (np.frombuffer(fragment, dtype=np.uint8) >= _BEYOND_LATIN).any()
-            if strange or any(t in fragment for t in self.special):
-                found = self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
-                ids.append(np.array(found, dtype=np.uint32))
+            if plain or self._plain(fragment):
+                ids += self.latin.encode_ordinary(fragment.decode())
             else:
-                ids.append(self.latin.encode_to_numpy(fragment.decode()))
-        return np.concatenate(ids)
+                ids += self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
+        return np.array(ids, dtype=np.uint32)
+
+    def _plain(self, text: bytes) -> bool:
+        """Whether the fast encoder knows all characters, and no special token stands in the text."""
+        return (not text or max(text) < _BEYOND_LATIN) and not any(t in text for t in self.special)
 
 
 @lru_cache(maxsize=1)
