@@ -141,14 +141,15 @@ def word_scores(model: LanguageScores, data: np.ndarray, starts: np.ndarray, end
 def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Best labelling of the words of several texts: where spans start, and their labels.
 
-    Neighbouring words that score best in the same language never gain from
-    a switch between them, so such runs are handled as one step; the texts of
-    a batch take their steps side by side.
+    Between neighbouring words that rank all languages alike, a switch from
+    the better to the worse of two can come later and the reverse earlier,
+    without loss.  So such runs are handled as one step; the texts of a batch
+    take their steps side by side.
     """
-    best = scores.argmax(axis=1)
-    new = np.ones(len(best), dtype=bool)
-    new[1:] = best[1:] != best[:-1]
-    new[bounds[:-1][bounds[:-1] < len(best)]] = True
+    ranks = np.argsort(-scores, axis=1, kind="stable")
+    new = np.ones(len(ranks), dtype=bool)
+    new[1:] = (ranks[1:] != ranks[:-1]).any(axis=1)
+    new[bounds[:-1][bounds[:-1] < len(ranks)]] = True
     runs = np.flatnonzero(new)
     summed = np.add.reduceat(scores, runs, axis=0) if len(runs) else scores
     edges = np.searchsorted(runs, bounds)
