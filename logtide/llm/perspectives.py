@@ -2,7 +2,8 @@
 
 A conversation is rendered once for each participant: that speaker's turns
 become the assistant's, all others become named users, and the mask covers
-only what the assistant says.
+only what the assistant says.  Marks of turns that stand in what was said are
+escaped, so no speaker can put words into another's mouth.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ PART_TURNS = 256
 
 def _markup(role: Column, perspective: Column) -> Column:
     """The header of a turn; a speaker's name is shown to others only."""
-    name = F.regexp_replace(F.coalesce(role, F.lit(UNNAMED)), r"[<>|\s]+", "_")
+    # Names with characters of the markup are form-encoded, so different names stay different.
+    name = F.when(role.rlike(r"[<>|%+\s]"), F.url_encode(role)).otherwise(F.coalesce(role, F.lit(UNNAMED)))
     return (
         F.when(role == SYSTEM, "<|system|>\n")
         .when(role == perspective, "<|assistant|>\n")
@@ -29,6 +31,11 @@ def _markup(role: Column, perspective: Column) -> Column:
     )
 
 
+def escape_marks(text: Column) -> Column:
+    """``text`` with a backslash more between ``<`` and ``|``; taking one away restores it."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Dialogues by participant: conv_id, perspective, part, n_turns, text, mask.
 
@@ -37,6 +44,7 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     to learn from: what the participant says, with the mark that ends it.
     ``part`` numbers pieces of ``part_turns`` turn numbers each, so that a
     conversation of any length is rendered whole and no row grows with it.
+    Texts are escaped by :func:`escape_marks`.
 
     Rows without a ``conv_id`` belong to no dialogue.  A null turn number
     follows all others, in a part of its own (-1).  A null role is a user
@@ -56,7 +64,7 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
             "turn",
             "role",
             _markup(F.col("role"), F.col("perspective")).alias("header"),
-            F.concat("text", F.lit("<|end|>\n")).alias("said"),
+            F.concat(escape_marks(F.col("text")), F.lit("<|end|>\n")).alias("said"),
             F.coalesce(F.col("role") == F.col("perspective"), F.lit(False)).alias("own"),
         ).alias("message"),
     )
