@@ -67,5 +67,8 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     Rows with equal ids and equal texts are copies of one document; any one
     stays.  All columns of ``docs`` are returned.
     """
-    keys = kept.select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", _key()).join(keys, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    key = "_key"
+    while key in {c.lower() for c in docs.columns}:
+        key += "_"
+    keys = kept.select(F.col("doc_id").alias(key)).distinct()
+    return docs.withColumn(key, _key()).join(keys, key, "left_semi").dropDuplicates([key]).select(docs.columns)

@@ -1,6 +1,7 @@
 """Exact duplicates found by comparing recipes of content-defined chunks.
 
-A text is cut where its own content says so (after the end of a sentence),
+A text is cut where its own content says so (after the end of a sentence,
+which full-width punctuation marks without a space),
 so equal passages give equal chunks wherever they stand.  Each distinct
 chunk crosses the network once, to verify that no two chunks share an
 identifier.  From then on a document is its recipe, the ordered list of its
@@ -20,7 +21,7 @@ MIN_CHUNK = 1024
 MAX_CHUNK = 8192
 
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
-_CHUNK = rf"(?s).{{{MIN_CHUNK},{MAX_CHUNK}}}?(?<=[.!?;。] )|.{{1,{MAX_CHUNK}}}"
+_CHUNK = rf"(?s).{{{MIN_CHUNK},{MAX_CHUNK}}}?(?<=[.!?;] |[。！？；])|.{{1,{MAX_CHUNK}}}"
 
 
 def normalised(text: Column) -> Column:

@@ -5,10 +5,12 @@ All texts below are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from tokenizers import Tokenizer
 
 from logtide.llm import bpe, near_dedup
 from logtide.llm.decontamination import contamination, drop_contaminated
-from logtide.llm.exact_dedup import drop_exact_copies, exact_groups
-from logtide.llm.language_id import drop_undetermined, identify, learn_languages
+from logtide.llm.exact_dedup import chunks, drop_exact_copies, exact_groups
+from logtide.llm.language_id import drop_undetermined, identify, learn_languages, viterbi
 from logtide.llm.near_dedup import drop_near_copies, near_groups
 from logtide.llm.substring_dedup import _Block, _compress, remove_repeated_passages
 
@@ -40,10 +42,18 @@ def test_exact_groups(documents):
     assert got[5]["group_size"] == 2
 
 
+def test_one_more_character_changes_only_nearby_chunks(spark):
+    text = "".join(random.Random(3).choices("山水火木金土日月。", weights=[9] * 8 + [2], k=40_000))
+    rows = spark.createDataFrame([(text,), ("天" + text,)], "text string").select(chunks(F.col("text")).alias("c"))
+    before, after = (set(r["c"]) for r in rows.collect())
+    assert len(before) > 20 and len(before - after) <= 2
+
+
 @pytest.mark.parametrize("drop", [drop_exact_copies, drop_near_copies, drop_undetermined])
 def test_filters_keep_columns_and_accept_empty_tables(documents, drop):
-    docs = documents(*ODD)
+    docs = documents(*ODD).withColumn("_key", F.lit("own"))
     kept = drop(docs)
+    assert {r["_key"] for r in kept.collect()} == {"own"}
     assert kept.columns == docs.columns
     ids = [r["doc_id"] for r in kept.collect()]
     assert ids.count(5) == 1 and ids.count(None) == 1
@@ -186,6 +196,19 @@ def test_tokens_equal_the_library_and_decode_to_the_text(documents):
         assert (got[doc_id]["ids"], got[doc_id]["decoded"]) == (ids, text or "")
 
 
+def test_viterbi_equals_an_exhaustive_search():
+    rng = np.random.default_rng(2)
+    for _ in range(60):
+        scores = rng.integers(-6, 6, (6, 3)).astype(float)
+        starts, labels = viterbi(scores, np.array([0, 6]), 4.0)
+        found = np.repeat(labels, np.diff(np.append(starts, 6)))
+
+        def worth(path):
+            return sum(scores[i, x] for i, x in enumerate(path)) - 4 * sum(a != b for a, b in zip(path, path[1:]))
+
+        assert worth(found) == max(map(worth, itertools.product(range(3), repeat=6)))
+
+
 def test_languages_of_mixed_and_odd_texts(spark):
     german, english = "der kleine hund schläft unter dem großen tisch", "the small dog sleeps under the large table"
     greek = "ο μικρός σκύλος"
