@@ -9,12 +9,14 @@ collected).  These are the jobs a scheduler or notebook calls by name.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.quality import flag_lines, flag_records
 from ..operators.records import dedup_lines as _dedup
 from ..sources.tables import read_table, read_traffic_lines, table_path
-from . import clients, graphs, incremental, jobs, model, portal, reports, rings, views
+from . import clients, graphs, history, incremental, jobs, model, portal, profiles, reports, retention, rings, views
 from .workspace import new_work_dir
 
 
@@ -323,6 +325,28 @@ def incremental_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.incremental_log_load(spark, lines, f"{work}/target", f"{work}/state")
 
 
+# The start of the retention period that :func:`log_retention` applies.
+RETAINED_SINCE = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
+
+
+def log_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log without expired transactions, written as a new log and read back."""
+    cases = read_table(spark, tables_dir, "case_labels")
+    logs = new_work_dir(spark, "retained-logs")
+    return read_traffic_lines(spark, retention.write_retained_log(_lines(spark, tables_dir), cases, RETAINED_SINCE, logs))
+
+
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that each transaction's wide row has had."""
+    return history.transaction_history(_lines(spark, tables_dir))
+
+
+def account_daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily activity of each account over the log, the gateway and the portal."""
+    feeds = [profiles.feed_transactions(read_table(spark, tables_dir, t)) for t in ("traffic_records", "portal_records")]
+    return profiles.account_daily_profile([profiles.line_transactions(_lines(spark, tables_dir)), *feeds])
+
+
 # --- graphs, models and client families ----------------------------------------------------
 
 

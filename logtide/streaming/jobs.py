@@ -5,7 +5,8 @@ Parquet with a declared schema).  Every job keeps its progress under
 ``checkpoint_dir`` and restarts from it without loss or double output:
 ``foreachBatch`` sinks write each batch id with overwrite (:class:`BatchLog`).
 
-A sensor may deliver lines days late, so no line is dropped for its age:
+A sensor may deliver lines days late, so only the hot-key alerts, which are
+sent once, drop a line for its age:
 
 * ids of lines taken so far are a table beside the checkpoint, stored by day
   of landing.  A micro-batch is compared with the days it touches only, and
@@ -19,7 +20,6 @@ A sensor may deliver lines days late, so no line is dropped for its age:
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -214,11 +214,6 @@ def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     ).drop("_session")
 
 
-def hourly_key_counts(lines: DataFrame) -> DataFrame:
-    """Records per transaction key in tumbling UTC hours of landing time."""
-    return _hourly(clean_records(lines), "timestamp")
-
-
 def hot_key_alerts(counts: DataFrame, min_share: float = 0.05, min_lines: int = 20) -> DataFrame:
     """Keys with at least ``min_share`` and ``min_lines`` of an hour's records."""
     totals = counts.groupBy("window_start").agg(F.sum("lines").alias("_total"))
@@ -231,7 +226,7 @@ def hot_key_alerts(counts: DataFrame, min_share: float = 0.05, min_lines: int =
     )
 
 
-KEY_COUNTS_SCHEMA = "window_start timestamp, timestamp string, lines bigint"
+ALERTS_SCHEMA = "window_start timestamp, timestamp string, lines bigint, share double"
 
 
 def start_hot_key_alerts(
@@ -241,18 +236,32 @@ def start_hot_key_alerts(
     checkpoint_dir: str,
     available_now: bool = True,
     files_per_trigger: int | None = None,
+    delay: str = "1 hour",
 ) -> StreamingQuery:
-    """Store the key counts of each micro-batch at ``target``."""
-    lines = read_line_stream(spark, source, files_per_trigger)
-    return _start_on_new_lines(lines, BatchLog(target).writer(hourly_key_counts), checkpoint_dir, available_now)
+    """Write the alerts of each hour to ``target``, once, when the hour has closed.
+
+    An hour closes when lines have landed ``delay`` after its end; the
+    newest hours stay open until then.  Ids and counts are state only until
+    their hour closes, and a line that is read still later counts no more.
+    """
+    records = clean_records(read_line_stream(spark, source, files_per_trigger)).withWatermark("landed_at", delay)
+    counts = _hourly(records.dropDuplicatesWithinWatermark(["line_id"]), "timestamp")
+    alerts = BatchLog(target)
+
+    def write_closed(closed: DataFrame, batch_id: int) -> None:
+        # All keys of an hour arrive together.  They are read twice, the stream's state must not be.
+        kept = closed.persist()
+        try:
+            alerts.write(hot_key_alerts(kept), batch_id)
+        finally:
+            kept.unpersist()
+
+    return _start(counts.writeStream.outputMode("append").foreachBatch(write_closed), checkpoint_dir, available_now).start()
 
 
-def read_hot_key_alerts(spark: SparkSession, target: str, closed_by: dt.datetime | None = None) -> DataFrame:
-    """Alerts of every hour, or of those that had ended by ``closed_by``."""
-    parts = BatchLog(target).read_all(spark, KEY_COUNTS_SCHEMA)
-    if closed_by is not None:
-        parts = parts.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(closed_by))
-    return hot_key_alerts(parts.groupBy("window_start", "timestamp").agg(F.sum("lines").alias("lines")))
+def read_hot_key_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The alerts written so far."""
+    return BatchLog(target).read_all(spark, ALERTS_SCHEMA)
 
 
 # --- the wide table, kept current ------------------------------------------------------
