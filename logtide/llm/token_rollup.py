@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.workspace import finished_folders, new_work_dir
-from .bpe import encoder, read_tokenizer
-from .corpus import read_corpus
+from ..plans.workspace import finished_folders
+from .bpe import encoder
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = ["documents", "tokens"]
@@ -80,11 +79,3 @@ def token_totals(spark: SparkSession, store: str) -> DataFrame:
     folders = list(committed_batches(spark, store).values())
     stored = spark.read.schema(_STORED).parquet(*folders) if folders else spark.createDataFrame([], _STORED)
     return stored.groupBy(*KEYS).agg(*(F.sum(c).alias(c) for c in TOTALS)).where("documents != 0 or tokens != 0")
-
-
-def corpus_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals after all documents have been loaded as the first batch of a new store."""
-    store = new_work_dir(spark, "token-totals")
-    inserts = read_corpus(spark, tables_dir, "documents").withColumn("sign", F.lit(1))
-    commit_batch(store, "initial", batch_deltas(inserts, read_tokenizer(), "byte_bpe_50k"))
-    return token_totals(spark, store)
