@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .workspace import stored
+
 
 def _with_smallest(pairs: DataFrame, own: bool) -> DataFrame:
     """Adds m, the smallest neighbour of u (or u itself if ``own``), to pairs (u, v)."""
     smallest = F.least(F.min("v"), F.col("u")) if own else F.min("v")
-    return pairs.join(pairs.groupBy("u").agg(smallest.alias("m")).checkpoint().hint("merge"), "u")
+    return pairs.join(stored(pairs.groupBy("u").agg(smallest.alias("m")), "components").hint("merge"), "u")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -44,9 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is the smallest id reachable.  Edges have no direction;
     loops, repeated edges and edges with a null end are ignored.
     """
-    current = _tidy(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where(
+    current = stored(_tidy(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where(
         edges["src"].isNotNull() & edges["dst"].isNotNull()
-    )).checkpoint()
+    )), "components")
     before = None
     while True:
         # Every node hangs on its component's smallest node once nothing changes.
@@ -54,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        current = _tidy(_small_star(_tidy(_large_star(current)))).checkpoint()
+        current = stored(_tidy(_small_star(_tidy(_large_star(current)))), "components")
     members = current.select(F.col("u").alias("id"), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return members.unionByName(roots)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,6 +29,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of its own and read back.
+
+    Unlike a checkpoint, the result does not inherit what Spark has inferred
+    about the columns.  In a loop of joins those inferences multiply, until
+    planning a round takes longer than running it.
+    """
+    folder = new_work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching a glob pattern that a completed Spark write has left.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from logtide.operators.extract import WIDE_NAMES
 from logtide.plans.components import connected_components
 from logtide.plans.graphs import risk_propagation
+from logtide.plans.rings import fraud_rings
 
 
 def _union_find(nodes, edges):
@@ -59,6 +61,15 @@ def _wide(spark, pairs):
     return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in WIDE_NAMES))
 
 
+def test_rounds_on_a_long_ring_take_no_longer_to_plan(spark):
+    names = [f"A{i:03d}" for i in range(200)]
+    pairs = [(name, str(i)) for i, name in enumerate(names)] + [(name, str((i + 1) % 200)) for i, name in enumerate(names)]
+    start = time.monotonic()
+    got = sorted(map(tuple, fraud_rings(_wide(spark, pairs)).collect()))
+    assert got == [(name, 2, "A000", 2) for name in names]
+    assert time.monotonic() - start < 120
+
+
 def test_risk_matches_linear_solve(spark):
     pairs = [("A", "1"), ("A", "2"), ("B", "2"), ("C", "2"), ("C", "3"), ("D", "3"), ("E", "9")]
     t = dt.datetime(2026, 3, 1)
