@@ -70,6 +70,8 @@ def first_deliveries(lines: DataFrame, seen: BatchLog, batch_id: int) -> DataFra
     """The lines of a micro-batch that no earlier batch has taken, each once.
 
     Copies repeat ``landed_at``, so only ids of the same landing days are read.
+    They are joined on the id alone: the lines are already dealt by it and
+    need no second shuffle.
     """
     day = F.floor(F.unix_seconds("landed_at") / 86400)
     fresh = lines.dropDuplicates(["line_id"]).withColumn("landed_day", day)
@@ -77,7 +79,7 @@ def first_deliveries(lines: DataFrame, seen: BatchLog, batch_id: int) -> DataFra
         return fresh
     days = [row[0] for row in lines.select(day).distinct().collect()]
     earlier = seen.read_before(lines.sparkSession, SEEN_SCHEMA, batch_id)
-    return fresh.join(earlier.where(F.col("landed_day").isin(days)), ["line_id", "landed_day"], "left_anti")
+    return fresh.join(earlier.where(F.col("landed_day").isin(days)).select("line_id"), "line_id", "left_anti")
 
 
 def _start_on_new_lines(
