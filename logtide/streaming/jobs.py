@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import jtrim, last_value_of, tokens
 from ..operators.extract import WIDE_NAMES, widen
-from ..operators.quality import flag_lines, with_reasons
+from ..operators.quality import each_reason, with_reasons
 from ..operators.records import clean_records, log_order, records_from_feed
 from ..operators.sections import pivot_sections
 from ..sources.tables import TRAFFIC_LINES_SCHEMA, TRAFFIC_RECORDS_SCHEMA
@@ -83,13 +83,22 @@ def first_deliveries(lines: DataFrame, seen: BatchLog, batch_id: int) -> DataFra
 
 
 def _start_on_new_lines(
-    lines: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool
+    lines: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint_dir: str,
+    available_now: bool,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` with the new lines of every micro-batch."""
+    """Call ``handle`` with the new lines of every micro-batch.
+
+    ``prepare`` may add columns to them; it runs once, however often
+    ``handle`` reads the lines.
+    """
     seen = BatchLog(f"{checkpoint_dir.rstrip('/')}/seen-lines")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, seen, batch_id).persist()
+        fresh = first_deliveries(batch, seen, batch_id)
+        fresh = (prepare(fresh) if prepare else fresh).persist()
         try:
             handle(fresh.drop("landed_day"), batch_id)
             seen.write(fresh.select("line_id", "landed_day"), batch_id, ["landed_day"])
@@ -124,12 +133,12 @@ def start_quarantine_lines(
     """Divert flagged lines (with reasons) to ``quarantine``, pass the rest on."""
     quarantine_log, passed_log = BatchLog(quarantine), BatchLog(passed)
 
-    def route(fresh: DataFrame, batch_id: int) -> None:
-        quarantine_log.write(flag_lines(fresh), batch_id)
-        passed_log.write(with_reasons(fresh).where(F.size("reasons") == 0).drop("reasons"), batch_id)
+    def route(judged: DataFrame, batch_id: int) -> None:
+        quarantine_log.write(each_reason(judged, "line_id", "shard", "line_no"), batch_id)
+        passed_log.write(judged.where(F.size("reasons") == 0).drop("reasons"), batch_id)
 
     lines = read_line_stream(spark, source, files_per_trigger)
-    return _start_on_new_lines(lines, route, checkpoint_dir, available_now)
+    return _start_on_new_lines(lines, route, checkpoint_dir, available_now, prepare=with_reasons)
 
 
 QUARANTINE_SCHEMA = "line_id bigint, shard string, line_no bigint, reason string"
