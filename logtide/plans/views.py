@@ -45,7 +45,7 @@ def _ordered_unique(lines: DataFrame) -> DataFrame:
         F.col("field"),
         F.col("value"),
     )
-    return records.groupBy("timestamp").agg(F.array_sort(F.collect_set(entry)).alias("_recs"))
+    return records.groupBy("timestamp").agg(F.sort_array(F.collect_set(entry)).alias("_recs"))
 
 
 def group_transactions(lines: DataFrame) -> DataFrame:
