@@ -24,3 +24,10 @@ def test_pairs_are_sorted_without_a_comparison_function(spark):
     pairs = views.pair_fields(_lines(spark))
     assert [tuple(p) for p in pairs.first().pairs] == [("AGENT", "a2"), ("AGENT", "a10"), ("AGENT", "b1")]
     assert "array_sort" not in _plan(pairs)
+
+
+def test_lists_are_sorted_without_a_comparison_function(spark):
+    grouped = views.group_transactions(_lines(spark))
+    row = grouped.first()
+    assert (row.fields, row.payloads) == (["AGENT"] * 3, ["a2", "a10", "b1"])
+    assert "array_sort" not in _plan(grouped)
