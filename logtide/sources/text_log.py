@@ -30,15 +30,12 @@ def write_shards(lines: DataFrame, folder: str, compression: str | None = None)
 
     ``lines`` needs ``shard``, ``line_no``, ``line_id`` and ``line``.  Rows are
     hash-partitioned by shard once; copies (same ``line_id``) are dropped
-    within that partitioning, and each task writes whole shards.
+    within that partitioning, and each task writes whole shards.  Copies share
+    their ``line_no``, so one sort serves to drop them and to write in order.
     ``compression`` is any codec of Spark's text writer, such as ``gzip``.
     """
     (
-        lines.select("shard", "line_no", "line_id", "line")
-        .repartition("shard")
-        .dropDuplicates(["shard", "line_id"])
-        .sortWithinPartitions("shard", "line_no")
-        .select("shard", "line")
+        _in_line_order(lines)
         .write.partitionBy("shard")
         .option("lineSep", "\n")
         .option("compression", compression or "none")
@@ -46,6 +43,17 @@ def write_shards(lines: DataFrame, folder: str, compression: str | None = None)
     )
 
 
+def _in_line_order(lines: DataFrame) -> DataFrame:
+    """Whole shards in each partition, every line once and in order."""
+    return (
+        lines.select("shard", "line_no", "line_id", "line")
+        .repartition("shard")
+        .dropDuplicates(["shard", "line_no", "line_id"])
+        .sortWithinPartitions("shard", "line_no")
+        .select("shard", "line")
+    )
+
+
 # Splits (one row each, about a hundred bytes) that may be broadcast.
 MAX_BROADCAST_SPLITS = 1_000_000
 
@@ -71,6 +79,13 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("value").alias("line"), F.struct("_file", "_block", "_id").alias("position"))
 
 
+def _has_shard_folders(spark: SparkSession, path: str) -> bool:
+    """Whether ``shard=<name>`` folders lie under ``path``; a reader would list every file to tell."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/shard=*")
+    storage = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(storage.globStatus(pattern))
+
+
 def scan_log(spark: SparkSession, path: str) -> DataFrame:
     """Read text logs: ``shard``, ``line_no``, ``line``.
 
@@ -81,13 +96,14 @@ def scan_log(spark: SparkSession, path: str) -> DataFrame:
     part of the line end.  Empty lines give ``''``.  Nothing is trimmed or
     dropped, and the result does not depend on how the files are split.
     """
-    text = spark.read.option("lineSep", "\n").schema("value string").text(path)
-    if "shard" in text.columns:
+    reader = spark.read.option("lineSep", "\n")
+    if _has_shard_folders(spark, path):
         # Declared, so that shard names that look like numbers stay strings.
-        text = spark.read.option("lineSep", "\n").schema(TEXT_SCHEMA).text(path)
+        text = reader.schema(TEXT_SCHEMA).text(path)
     else:
-        text = text.withColumn("shard", F.col("_metadata.file_name"))
-    line = F.regexp_replace(F.col("value"), "\r\\z", "").alias("line")
+        text = reader.schema("value string").text(path).withColumn("shard", F.col("_metadata.file_name"))
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.substring(value, F.lit(1), F.length(value) - 1)).otherwise(value).alias("line")
     copy = new_work_dir(spark, "scanned-log")
     _located(text).select("shard", line, "_file", "_block", "_id").write.parquet(copy)
     lines = spark.read.schema("shard string, line string, _file string, _block bigint, _id bigint").parquet(copy)

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from logtide.cli import main
-from logtide.sources.text_log import scan_log, write_shards
+from logtide.sources.text_log import _in_line_order, scan_log, write_shards
 
 # Made-up log lines with the awkward cases: empty lines, trailing carriage
 # returns, a carriage return inside a line, tabs, non-ASCII text and emoji.
@@ -61,6 +61,16 @@ def test_round_trip(spark, scratch, split_bytes, compression):
     assert got == expected
 
 
+def test_shards_are_sorted_once(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _in_line_order(_table(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count(" Sort [") == 1
+
+
 def test_plain_folder_of_text_files(spark, scratch):
     folder = os.path.join(scratch, "logs")
     os.mkdir(folder)
