@@ -40,6 +40,15 @@ def test_transactions_stay_whole_or_go_whole(spark):
     assert retained_lines(lines.limit(0), cases, START).count() == 0
 
 
+def test_a_key_of_many_lines_is_dealt_over_tasks(spark):
+    # Made-up lines: D1 stays for its last line, D2 has as many lines and goes.
+    rows = [(1, f"{key}\tAGENT\t{i}") for i in range(6) for key in ("D1", "D2")]
+    lines = log(spark, *rows, (30, "D1\tAGENT\tlast"), (1, "D3\tPARAMS\taccountNumber=7"))
+    cases = spark.createDataFrame([("7", "fraud")], "account_number string, disposition string")
+    got = retained_lines(lines, cases, START + dt.timedelta(hours=24), salts=3, hot_lines=5)
+    assert sorted(r["line_id"] for r in got.collect()) == [0, 2, 4, 6, 8, 10, 12, 13]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_retained_log_gives_the_retained_rows_of_the_wide_table(spark, folder):
     tables = data_dir(folder)
