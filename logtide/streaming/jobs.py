@@ -152,9 +152,18 @@ def _hourly(records: DataFrame, *by: str) -> DataFrame:
     return counts.select(F.col("w.start").alias("window_start"), *by, "lines")
 
 
+def _tags(lines: DataFrame) -> DataFrame:
+    """Id, landing time and trimmed tag of the kept lines."""
+    return clean_records(lines).select("line_id", "landed_at", jtrim(F.col("field")).alias("tag"))
+
+
+def _count_tags(tags: DataFrame) -> DataFrame:
+    return _hourly(tags, "tag")
+
+
 def tag_counts_hourly(lines: DataFrame) -> DataFrame:
     """Kept lines per trimmed tag in tumbling UTC hours of landing time."""
-    return _hourly(clean_records(lines).withColumn("tag", jtrim(F.col("field"))), "tag")
+    return _count_tags(_tags(lines))
 
 
 TAG_COUNTS_SCHEMA = "window_start timestamp, tag string, lines bigint"
@@ -168,9 +177,12 @@ def start_tag_counts_hourly(
     available_now: bool = True,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Store the tag counts of each micro-batch at ``target``."""
-    lines = read_line_stream(spark, source, files_per_trigger)
-    return _start_on_new_lines(lines, BatchLog(target).writer(tag_counts_hourly), checkpoint_dir, available_now)
+    """Store the tag counts of each micro-batch at ``target``.
+
+    Copies are looked for among ids and tags, so no text of a line is shuffled.
+    """
+    tags = _tags(read_line_stream(spark, source, files_per_trigger))
+    return _start_on_new_lines(tags, BatchLog(target).writer(_count_tags), checkpoint_dir, available_now)
 
 
 def read_tag_counts(spark: SparkSession, target: str) -> DataFrame:
