@@ -191,11 +191,19 @@ def read_tag_counts(spark: SparkSession, target: str) -> DataFrame:
     return parts.groupBy("window_start", "tag").agg(F.sum("lines").alias("lines"))
 
 
-def session_windows(lines: DataFrame, gap: str = "90 minutes") -> DataFrame:
-    """Cookie lines per session id, chained while gaps stay within ``gap``."""
+def _session_ids(lines: DataFrame) -> DataFrame:
+    """Id, landing time and session id of the cookie lines that name a session."""
     recs = clean_records(lines).where(jtrim(F.col("field")) == "BARS")
     session_id = last_value_of(tokens(F.col("value")), "JSESSIONID")
-    with_id = recs.withColumn("jsession_id", session_id).where(F.col("jsession_id") != "")
+    return recs.select("line_id", "landed_at", session_id.alias("jsession_id")).where(F.col("jsession_id") != "")
+
+
+def session_windows(lines: DataFrame, gap: str = "90 minutes") -> DataFrame:
+    """Cookie lines per session id, chained while gaps stay within ``gap``."""
+    return _chain_sessions(_session_ids(lines), gap)
+
+
+def _chain_sessions(with_id: DataFrame, gap: str = "90 minutes") -> DataFrame:
     sessions = with_id.groupBy(F.session_window("landed_at", gap).alias("s"), "jsession_id").agg(
         F.count(F.lit(1)).alias("lines")
     )
@@ -218,9 +226,12 @@ def start_session_windows(
     available_now: bool = True,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Store the sessions within each micro-batch at ``target``."""
-    lines = read_line_stream(spark, source, files_per_trigger)
-    return _start_on_new_lines(lines, BatchLog(target).writer(session_windows), checkpoint_dir, available_now)
+    """Store the sessions within each micro-batch at ``target``.
+
+    Copies are looked for among ids of lines and sessions, so no text of a line is shuffled.
+    """
+    with_id = _session_ids(read_line_stream(spark, source, files_per_trigger))
+    return _start_on_new_lines(with_id, BatchLog(target).writer(_chain_sessions), checkpoint_dir, available_now)
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:

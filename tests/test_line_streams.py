@@ -54,7 +54,7 @@ def test_quarantine_judges_each_batch_once(spark, scratch, monkeypatch):
     assert len(judged) == 1
 
 
-@pytest.mark.parametrize("start", [jobs.start_tag_counts_hourly])
+@pytest.mark.parametrize("start", [jobs.start_tag_counts_hourly, jobs.start_session_windows])
 def test_windowed_monitors_do_not_shuffle_texts(spark, scratch, monkeypatch, start):
     shuffled = []
     find = jobs.first_deliveries
