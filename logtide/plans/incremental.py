@@ -10,8 +10,9 @@ pivoted in one pass over its lines, and each hour is then committed by itself.
 The target is upserted on read: a batch only appends the partial sections of
 its own keys, so its cost does not grow with the table, and reading the
 target merges each key's sections into its one current row.  Every
-``compact_every`` batches the sections so far are merged into a new base, so
-a reader merges one base and a bounded number of batches.
+``compact_every`` batches are merged into a base of their own, so a reader
+opens one folder for them.  Earlier bases are not merged again: a load writes
+each section once as a batch and once in a base, however long it has run.
 
 The folder of a batch is written by one Spark job, whose commit protocol puts
 a marker last: only a marked folder is a committed batch.  A run starts with
@@ -79,7 +80,8 @@ class IncrementalLoad:
             pivoted = self._pivot(lines, backlog[0], backlog[-1] + HOUR)
             for number, hour in enumerate(backlog, batch + first):
                 if number and number % self.compact_every == 0:
-                    self.bases.write(self._merged(number), number - 1)
+                    since_base = [self.target.batch_path(b) for b in range(number - self.compact_every, number)]
+                    self.bases.write(self._merge(since_base), number - 1)
                 self.target.write(pivoted.where(F.col("loaded_hour") == hour), number)
         return len(hours)
 
@@ -96,13 +98,14 @@ class IncrementalLoad:
     def _merged(self, batches: int) -> DataFrame:
         """Current sections of every key after the first ``batches`` batches.
 
-        Reads the latest base made before the last of them, and the batches since.
+        Reads the bases made before the last of them, and the batches since.
         """
         start = (batches - 1) // self.compact_every * self.compact_every
-        paths = [self.target.batch_path(b) for b in range(start, batches)]
-        if start:
-            paths.append(self.bases.batch_path(start - 1))
-        return merge_sections(self.spark.read.schema(_STORED).parquet(*paths))
+        bases = [self.bases.batch_path(b - 1) for b in range(self.compact_every, start + 1, self.compact_every)]
+        return self._merge(bases + [self.target.batch_path(b) for b in range(start, batches)])
+
+    def _merge(self, folders: list[str]) -> DataFrame:
+        return merge_sections(self.spark.read.schema(_STORED).parquet(*folders))
 
     def table(self) -> DataFrame:
         """The target table: one current wide row for every key."""

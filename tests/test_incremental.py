@@ -68,6 +68,15 @@ def test_a_batch_without_its_marker_is_redone(spark, scratch):
     assert sorted(load.table().collect()) == sorted(log_to_table(lines).collect())
 
 
+def test_a_base_merges_only_its_own_batches(spark, scratch):
+    lines = _lines(spark)
+    load = IncrementalLoad(spark, os.path.join(scratch, "t"), os.path.join(scratch, "s"), compact_every=1)
+    load.run(lines)
+    # The third hour has a line of D1 only.
+    assert [r.timestamp for r in spark.read.parquet(load.bases.batch_path(2)).collect()] == ["D1"]
+    assert sorted(load.table().collect()) == sorted(log_to_table(lines).collect())
+
+
 def test_one_run_equals_full_job(spark, scratch):
     lines = _lines(spark)
     got = incremental_log_load(spark, lines, os.path.join(scratch, "t"), os.path.join(scratch, "s"))
