@@ -7,6 +7,8 @@ from .text import (
     KNOWN_TAGS,
     customer_email,
     decode_twice,
+    first_pieces,
+    has_pieces,
     is_email_token,
     is_trace_key,
     jtrim,
@@ -26,6 +28,8 @@ __all__ = [
     "KNOWN_TAGS",
     "customer_email",
     "decode_twice",
+    "first_pieces",
+    "has_pieces",
     "is_email_token",
     "is_trace_key",
     "jtrim",

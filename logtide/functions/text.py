@@ -54,6 +54,21 @@ def line_pieces(line: Column | str, sep: str = "\t") -> Column:
     return F.split(F.rtrim(col_of(line), F.lit(sep)), _regex_literal(sep), -1)
 
 
+def has_pieces(line: Column | str, count: int, sep: str = "\t") -> Column:
+    """True when :func:`line_pieces` gives at least ``count`` pieces (two or more).
+
+    That is so when anything but separators follows the first ``count - 1``
+    separators.  One match finds it, without trimming or splitting the line.
+    """
+    s = _regex_literal(sep)
+    return col_of(line).rlike(f"^(?:[^{s}]*{s}){{{count - 1}}}{s}*[^{s}]")
+
+
+def first_pieces(line: Column | str, count: int, sep: str = "\t") -> Column:
+    """The first ``count`` pieces of a line that has as many, then the rest of it unsplit."""
+    return F.split(col_of(line), _regex_literal(sep), count + 1)
+
+
 def _regex_literal(s: str) -> str:
     return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in s)
 

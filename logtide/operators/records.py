@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import is_trace_key, line_pieces, normalize_key
+from ..functions import first_pieces, has_pieces, is_trace_key, line_pieces, normalize_key
 
 
 def log_order(df: DataFrame) -> Column:
@@ -61,20 +61,12 @@ def keep_line(line: Column, sep: str = "\t", trace_prefix: str = "T") -> Column:
     """True for lines the log job keeps, judged without splitting the line.
 
     The first piece is empty exactly when the line is empty or starts with
-    the separator; a line has three pieces once it has two separators
-    before its trailing ones.
+    the separator.
     """
     if len(sep) != 1:
         raise ValueError("the separator must be one character")
     first = F.substring(line, 1, 1)
-    stripped = F.rtrim(line, F.lit(sep))
-    separators = F.length(stripped) - F.length(F.replace(stripped, F.lit(sep), F.lit("")))
-    return (
-        (first != "")
-        & (first != sep)
-        & ~is_trace_key(line, trace_prefix)
-        & (separators >= 2)
-    )
+    return (first != "") & (first != sep) & ~is_trace_key(line, trace_prefix) & has_pieces(line, 3, sep)
 
 
 def clean_records(
@@ -90,11 +82,15 @@ def clean_records(
     three pieces; rewrites J and S to D in keys.  Keeps every input column
     (copies are not removed here) and adds ``timestamp``, ``field`` and
     ``value``.  Nothing is trimmed.  The filter runs on the raw line before
-    it is split, so dropped lines are never split.
+    it is split, so dropped lines are never split, and the others only as
+    far as their third piece.
     """
     kept = lines.where(keep_line(F.col("line"), sep, trace_prefix))
-    records = split_records(kept, sep=sep)
-    return normalize_keys(records, source=key_source, target=key_target).drop("pieces")
+    pieces = kept.withColumn("_parts", first_pieces(F.col("line"), 3, sep))
+    records = pieces.withColumns(
+        {name: F.get("_parts", F.lit(i)) for i, name in enumerate(["timestamp", "field", "value"])}
+    ).drop("_parts")
+    return normalize_keys(records, source=key_source, target=key_target)
 
 
 def dedup_lines(lines: DataFrame, id_col: str = "line_id") -> DataFrame:

@@ -3,7 +3,7 @@
 Each function takes DataFrames and returns a DataFrame; nothing is
 collected.  Views "over the records" count a re-delivered copy of a line
 once.  Where an aggregate makes copies harmless (last-wins picks the same
-payload, ``collect_set`` keeps one copy) no separate de-duplication
+payload, copies are neighbours in a sorted list) no separate de-duplication
 shuffle is planned.
 """
 
@@ -38,6 +38,11 @@ def sections(lines: DataFrame) -> DataFrame:
 
 
 def _ordered_unique(lines: DataFrame) -> DataFrame:
+    """Per key, its records in log order, each once.
+
+    A list is cheaper to gather than a set, which hashes every record in each
+    step.  Once it is sorted, a copy follows its original.
+    """
     records = _clean(lines)
     entry = F.struct(
         log_order(records).alias("o"),
@@ -45,16 +50,13 @@ def _ordered_unique(lines: DataFrame) -> DataFrame:
         F.col("field"),
         F.col("value"),
     )
-    return records.groupBy("timestamp").agg(F.sort_array(F.collect_set(entry)).alias("_recs"))
+    listed = records.groupBy("timestamp").agg(F.sort_array(F.collect_list(entry)).alias("_all"))
+    is_new = F.filter("_all", lambda r, i: (i == 0) | (r != F.get("_all", i - 1)))
+    return listed.select("timestamp", is_new.alias("_recs"))
 
 
 def group_transactions(lines: DataFrame) -> DataFrame:
-    """Per key, the fields and payloads of its records in log order.
-
-    ``collect_set`` over (position, line id, field, value) drops copies in
-    the partial aggregate, before the shuffle; sorting the set by position
-    restores log order.
-    """
+    """Per key, the fields and payloads of its records in log order."""
     grouped = _ordered_unique(lines)
     return grouped.select(
         "timestamp",
