@@ -37,7 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     planning a round takes longer than running it.
     """
     folder = new_work_dir(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

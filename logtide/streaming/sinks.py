@@ -15,8 +15,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.sizing import broadcast_if_small
+
 BATCH_COLUMN = "batch"
 
+# Keys stored more than once that may be broadcast.
+MAX_BROADCAST_KEYS = 3_000_000
+
 
 class BatchLog:
     """A folder of per-batch Parquet outputs."""
@@ -50,13 +55,18 @@ class BatchLog:
         return self._read(spark, schema).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
     def read_latest(self, spark: SparkSession, schema: str, keys: Sequence[str]) -> DataFrame:
-        """Per key, the row stored by the latest batch."""
+        """Per key, the row stored by the latest batch.
+
+        Most keys are stored once, and their rows are read as they are: only
+        keys, and the rows of those stored again, are shuffled.
+        """
         rows = self._read(spark, schema)
-        values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
-        latest = rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
-        )
-        return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in values])
+        names = {f"_{k}": F.col(k) for k in keys}
+        stored_again = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        again = broadcast_if_small(stored_again.select(*[c.alias(name) for name, c in names.items()]), MAX_BROADCAST_KEYS)
+        same_key = [c.eqNullSafe(F.col(name)) for name, c in names.items()]
+        once = rows.join(again, same_key, "left_anti").drop(BATCH_COLUMN)
+        return once.unionByName(_latest(rows.join(again, same_key, "left_semi"), keys))
 
     def _read(self, spark: SparkSession, schema: str) -> DataFrame:
         return spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(self.path)
@@ -64,3 +74,9 @@ class BatchLog:
     def compact(self, spark: SparkSession, schema: str, keys: Sequence[str], target: str) -> None:
         """Write the latest row per key as one table at ``target``."""
         self.read_latest(spark, schema, keys).write.mode("overwrite").parquet(target)
+
+
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+    return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in values])

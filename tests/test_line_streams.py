@@ -67,3 +67,15 @@ def test_windowed_monitors_do_not_shuffle_texts(spark, scratch, monkeypatch, sta
     _lines(spark).write.parquet(f"{scratch}/landing")
     start(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
     assert shuffled and not any({"line", "value"} & columns for columns in shuffled)
+
+
+def test_rows_stored_once_are_read_without_a_shuffle(spark, scratch):
+    log = BatchLog(f"{scratch}/rows")
+    # Made-up rows; the keys "b" and null are stored again.
+    log.write(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int"), 0)
+    log.write(spark.createDataFrame([("b", 4), (None, 5), ("c", 6)], "k string, v int"), 1)
+    latest = log.read_latest(spark, "k string, v int", ["k"])
+    assert {(r.k, r.v) for r in latest.collect()} == {("a", 1), ("b", 4), (None, 5), ("c", 6)}
+    assert latest.count() == 4
+    once = latest._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[0]
+    assert "LeftAnti" in once
