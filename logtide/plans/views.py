@@ -9,12 +9,13 @@ shuffle is planned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import extract
 from ..operators.records import clean_records as _clean
-from ..operators.records import log_order
 from ..operators.tokens import payload_attributes as _attributes
 from ..operators.tokens import payload_tokens as _tokens
 from ..functions import decode_twice
@@ -37,41 +38,36 @@ def sections(lines: DataFrame) -> DataFrame:
     return lines_to_sections(lines)
 
 
-def _ordered_unique(lines: DataFrame) -> DataFrame:
-    """Per key, its records in log order, each once.
+def _in_log_order(lines: DataFrame, **lists: Callable[[Column], Column]) -> DataFrame:
+    """Per key, a list for each name in ``lists`` with its value for every record, in log order.
 
+    The records of each shard are sorted first and the shards' lists are then
+    joined, so a key with a large part of the log is sorted in many tasks and
+    its row is put together from lists that hold nothing but the result.
     A list is cheaper to gather than a set, which hashes every record in each
     step.  Once it is sorted, a copy follows its original.
     """
-    records = _clean(lines)
-    entry = F.struct(
-        log_order(records).alias("o"),
-        F.col("line_id"),
-        F.col("field"),
-        F.col("value"),
-    )
-    listed = records.groupBy("timestamp").agg(F.sort_array(F.collect_list(entry)).alias("_all"))
+    entry = F.struct("line_no", "line_id", "field", "value")
+    listed = _clean(lines).groupBy("timestamp", "shard").agg(F.sort_array(F.collect_list(entry)).alias("_all"))
     is_new = F.filter("_all", lambda r, i: (i == 0) | (r != F.get("_all", i - 1)))
-    return listed.select("timestamp", is_new.alias("_recs"))
+    of_shard = listed.select("timestamp", "shard", is_new.alias("_recs")).select(
+        "timestamp", F.struct("shard", *[F.transform("_recs", value).alias(name) for name, value in lists.items()]).alias("_part")
+    )
+    parts = of_shard.groupBy("timestamp").agg(F.sort_array(F.collect_list("_part")).alias("_parts"))
+    return parts.select("timestamp", *[F.flatten(F.col("_parts").getField(name)).alias(name) for name in lists])
 
 
 def group_transactions(lines: DataFrame) -> DataFrame:
     """Per key, the fields and payloads of its records in log order."""
-    grouped = _ordered_unique(lines)
-    return grouped.select(
-        "timestamp",
-        F.transform("_recs", lambda r: r.getField("field")).alias("fields"),
-        F.transform("_recs", lambda r: r.getField("value")).alias("payloads"),
-    )
+    return _in_log_order(lines, fields=lambda r: r.getField("field"), payloads=lambda r: r.getField("value"))
 
 
 def pair_fields(lines: DataFrame) -> DataFrame:
     """Per key, one ordered list of ``(field, value)`` pairs."""
-    grouped = _ordered_unique(lines)
-    return grouped.select("timestamp", F.transform("_recs", _pair).alias("pairs"))
+    return _in_log_order(lines, pairs=_pair)
 
 
-def _pair(r):
+def _pair(r: Column) -> Column:
     return F.struct(r.getField("field").alias("field"), r.getField("value").alias("value"))
 
 

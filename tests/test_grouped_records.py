@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -63,3 +64,9 @@ def test_lines_are_cleaned_without_trimming_them(spark, sep):
             expected.append(tuple(pieces[:3]))
     assert [(r.timestamp, r.field, r.value) for r in cleaned.collect()] == expected
     assert "rtrim" not in _plan(cleaned).lower()
+
+
+def test_a_key_is_sorted_shard_by_shard(spark):
+    # A key with a large part of the log would not fit one list with all positions.
+    plan = _plan(views.group_transactions(_lines(spark)))
+    assert re.search(r"Aggregate \[timestamp#\d+, shard#\d+\]", plan)
